@@ -1,0 +1,71 @@
+"""Column expressions that turn cleaned text into codes, categories and numbers."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callwave import rules
+from callwave.functions.text import strip_whitespace
+
+
+def literal_map(mapping: Mapping) -> Column:
+    """A literal MapType column; Catalyst folds it into a constant."""
+    items = []
+    for k, v in mapping.items():
+        items.append(F.lit(k))
+        items.append(F.lit(v).cast("string") if v is None else F.lit(v))
+    return F.create_map(*items)
+
+
+def recode(col: Column | str, mapping: Mapping[str, str | None] = rules.CATEGORY_RECODE) -> Column:
+    """Whole-value lookup: a hit gives the mapped value (None maps to null), a miss keeps the cell."""
+    c = F.col(col) if isinstance(col, str) else col
+    table = literal_map(mapping)
+    return F.when(F.map_contains_key(table, c), F.try_element_at(table, c)).otherwise(c)
+
+
+def decode_priority(col: Column | str, labels: Mapping[str, str] = rules.PRIORITY_LABELS) -> Column:
+    """Priority digits to labels; every other value unchanged."""
+    return recode(col, labels)
+
+
+def resolve_locality_code(
+    col: Column | str,
+    catalogue: Mapping[int, str] = rules.LOCALITY_CATALOGUE,
+    corrections: Mapping[str, str] = rules.LOCALITY_NAME_CORRECTIONS,
+    sentinels=rules.LOCALITY_CODE_SENTINELS,
+) -> Column:
+    """A code, a float-formatted code or a catalogue name to an integer code, else null.
+
+    ``08`` and ``8.00`` give 8 and there is no range check (``99`` stays). A name is corrected,
+    then looked up exactly in the catalogue. Everything else, such as ``8.5`` or ``-1``, is null.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    v = F.upper(strip_whitespace(c))
+    by_name = literal_map({name: code for code, name in catalogue.items()})
+    fixed = literal_map(corrections)
+    corrected = F.coalesce(F.try_element_at(fixed, v), v)
+    numeric = "^([0-9]+)(?:\\.0+)?\\z"
+    return (
+        F.when(v.isNull() | v.isin(*sentinels), F.lit(None).cast("long"))
+        .when(v.rlike(numeric), F.regexp_extract(v, numeric, 1).try_cast("long"))
+        .otherwise(F.try_element_at(by_name, corrected).cast("long"))
+    )
+
+
+_DECIMAL = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
+
+
+def coerce_whole_number(col: Column | str) -> Column:
+    """Text holding a whole decimal number to a long; anything else to null.
+
+    ``34``, ``34.0``, ``+34`` and ``3.4e1`` give 34; ``0.5``, ``5F`` and ``34,0`` give null. The value
+    goes through a wide decimal because casting ``12.0`` straight to a long fails.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    v = strip_whitespace(c)
+    d = F.when(v.rlike(_DECIMAL), v.try_cast("decimal(38,18)"))
+    return F.when(d == F.floor(d), d.try_cast("long"))

@@ -1,0 +1,61 @@
+"""Column expressions for dispatch times and their calendar parts.
+
+No time zone is ever applied: the feed's times are local wall-clock times, so they are parsed into
+``timestamp_ntz`` by assembling the fields and validating them, not with a zone-aware parser.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callwave import rules
+from callwave.functions.text import strip_whitespace
+
+_TIME = "(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?\\z"
+_YEAR_FIRST = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME
+_SLASHED = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME
+
+
+def parse_dispatch_time(col: Column | str, day_first: bool = False) -> Column:
+    """Parse ``yyyy-M-d`` or ``M/d/yyyy`` (``d/M/yyyy`` with ``day_first``), then optional ``H:m[:s]``.
+
+    The date must exist and the clock fields must be in range; anything else gives null. A date
+    alone means midnight.
+    """
+    c = strip_whitespace(F.col(col) if isinstance(col, str) else col)
+    ymd = c.rlike(_YEAR_FIRST)
+    slashed = c.rlike(_SLASHED)
+
+    def part(ymd_group: int, slashed_group: int) -> Column:
+        return F.when(ymd, F.regexp_extract(c, _YEAR_FIRST, ymd_group)).when(
+            slashed, F.regexp_extract(c, _SLASHED, slashed_group)
+        )
+
+    year = part(1, 3)
+    month = part(2, 2 if day_first else 1)
+    day = part(3, 1 if day_first else 2)
+    hour, minute, second = part(4, 4), part(5, 5), part(6, 6)
+
+    def num(x: Column) -> Column:
+        return F.when(x != "", x.cast("int")).otherwise(F.lit(0))
+
+    return F.when(
+        ymd | slashed,
+        F.try_make_timestamp_ntz(
+            year.cast("int"), month.cast("int"), day.cast("int"),
+            num(hour), num(minute), num(second).cast("decimal(16,6)"),
+        ),
+    )
+
+
+def calendar_parts(ts: Column | str) -> dict[str, Column]:
+    """Date, hour, English and Spanish weekday of a timestamp; all null when it is null."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    names = F.array(*[F.lit(n) for n in rules.WEEKDAYS_ES])
+    return {
+        "FECHA": F.to_date(t),
+        "HORA": F.hour(t).cast("int"),
+        "DIA_SEMANA_EN": F.date_format(t, "EEEE"),
+        "DIA_SEMANA": F.element_at(names, F.weekday(t) + 1),
+    }
