@@ -12,39 +12,32 @@ from pyspark.sql import functions as F
 from callwave import rules
 from callwave.functions.text import strip_whitespace
 
-_TIME = "(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?\\z"
-_YEAR_FIRST = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME
-_SLASHED = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME
+# A slashed date (month first, or day first) is first rewritten into year-first order, so one
+# shape check and one split read every accepted form.
+_SLASHED = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?= |\\z)"
+_CANONICAL = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?: [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)?\\z"
 
 
 def parse_dispatch_time(col: Column | str, day_first: bool = False) -> Column:
     """Parse ``yyyy-M-d`` or ``M/d/yyyy`` (``d/M/yyyy`` with ``day_first``), then optional ``H:m[:s]``.
 
-    The date must exist and the clock fields must be in range; anything else gives null. A date
-    alone means midnight.
+    The date must exist, hours lie in 0-23 and minutes and seconds in 0-59; anything else gives
+    null. A date alone means midnight.
     """
     c = strip_whitespace(F.col(col) if isinstance(col, str) else col)
-    ymd = c.rlike(_YEAR_FIRST)
-    slashed = c.rlike(_SLASHED)
+    iso = F.regexp_replace(c, _SLASHED, "$3-$2-$1" if day_first else "$3-$1-$2")
+    parts = F.split(iso, "[- :]")
 
-    def part(ymd_group: int, slashed_group: int) -> Column:
-        return F.when(ymd, F.regexp_extract(c, _YEAR_FIRST, ymd_group)).when(
-            slashed, F.regexp_extract(c, _SLASHED, slashed_group)
-        )
-
-    year = part(1, 3)
-    month = part(2, 2 if day_first else 1)
-    day = part(3, 1 if day_first else 2)
-    hour, minute, second = part(4, 4), part(5, 5), part(6, 6)
-
-    def num(x: Column) -> Column:
-        return F.when(x != "", x.cast("int")).otherwise(F.lit(0))
+    def field(i: int) -> Column:
+        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
 
+    hour, minute, second = field(3), field(4), field(5)
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
-        ymd | slashed,
+        iso.rlike(_CANONICAL) & in_range,
         F.try_make_timestamp_ntz(
-            year.cast("int"), month.cast("int"), day.cast("int"),
-            num(hour), num(minute), num(second).cast("decimal(16,6)"),
+            F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 2).cast("int"),
+            hour, minute, second.cast("decimal(16,6)"),
         ),
     )
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from callwave import rules
 
-# Private-use characters that stand in for repair outputs which are themselves repair keys, so the
-# final single-character pass does not rewrite them a second time.
-_PLACEHOLDER_BASE = 0xE000
+# Escape character for parking repair outputs that are themselves single-character keys: a parked
+# output is written as the escape plus a letter, an escape already in the text as the escape plus
+# "p", so the final single-character pass cannot rewrite either and decoding is unambiguous.
+_ESCAPE = "\ue000"
+_ESCAPE_LETTERS = "abcdefghijklmnoqrstuvwxyz"
 
 
 def _java_literal(text: str) -> str:
@@ -30,36 +32,33 @@ def _char_class(chars: Iterable[str]) -> str:
 def repair_text(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -> Column:
     """One left-to-right pass of literal substitutions whose output is never rescanned.
 
-    Multi-character keys are replaced first. They never overlap each other, so replacing them one
-    by one equals a single scan. Outputs that are also single-character keys are parked on
-    private-use characters, then one ``translate`` maps every single-character key and every
-    placeholder in one pass. A cell that already holds one of the placeholder characters takes an
-    exact tokenising path instead (split into key-or-character tokens, map, join).
+    Multi-character keys are replaced first; they never overlap each other, so replacing them one
+    by one equals a single scan. An output that is also a single-character key is parked as an
+    escape sequence, then one ``translate`` maps every single-character key and the parked outputs
+    are decoded. Only native string functions are used, so the expression stays in generated code;
+    cells holding none of the multi-character keys' first characters take the ``translate`` alone.
     """
     c = F.col(col) if isinstance(col, str) else col
     multi = {k: v for k, v in repairs.items() if len(k) > 1}
     single = {k: v for k, v in repairs.items() if len(k) == 1}
-    if any(len(v) != 1 for v in repairs.values()):
+    if any(len(v) != 1 for v in single.values()) or len(multi) > len(_ESCAPE_LETTERS):
         return _repair_by_tokens(c, repairs)
+    src, dst = "".join(single), "".join(single.values())
+    if not multi:
+        return F.translate(c, src, dst)
 
     parked: dict[str, str] = {}
-    fast = c
-    lead_chars = sorted({k[0] for k in multi})
-    replaced = c
+    slow = F.regexp_replace(c, _java_literal(_ESCAPE), F.lit(_ESCAPE + "p"))
     for key, value in multi.items():
-        if value in single:
-            value_out = parked.setdefault(value, chr(_PLACEHOLDER_BASE + len(parked)))
-        else:
-            value_out = value
-        replaced = F.regexp_replace(replaced, _java_literal(key), F.lit(value_out))
-    if multi:
-        fast = F.when(c.rlike(_char_class(lead_chars)), replaced).otherwise(c)
-    src = "".join(single) + "".join(parked.values())
-    dst = "".join(single.values()) + "".join(parked.keys())
-    fast = F.translate(fast, src, dst)
-    if not parked:
-        return fast
-    return F.when(c.rlike(_char_class(parked.values())), _repair_by_tokens(c, repairs)).otherwise(fast)
+        if value in single or value == _ESCAPE:
+            value = parked.setdefault(value, _ESCAPE + _ESCAPE_LETTERS[len(parked)])
+        slow = F.regexp_replace(slow, _java_literal(key), F.lit(value))
+    slow = F.translate(slow, src, dst)
+    for value, code in parked.items():
+        slow = F.regexp_replace(slow, _java_literal(code), F.lit(value))
+    slow = F.regexp_replace(slow, _java_literal(_ESCAPE + "p"), F.lit(_ESCAPE))
+    lead = _char_class(sorted({k[0] for k in multi}))
+    return F.when(c.rlike(lead), slow).otherwise(F.translate(c, src, dst))
 
 
 def _repair_by_tokens(c: Column, repairs: Mapping[str, str]) -> Column:
