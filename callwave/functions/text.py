@@ -29,39 +29,62 @@ def _char_class(chars: Iterable[str]) -> str:
     return "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in chars) + "]"
 
 
+def _independent(keys: Iterable[str]) -> bool:
+    """True when no key overlaps or contains another, so they can be replaced one by one."""
+    keys = list(keys)
+    for a in keys:
+        for b in keys:
+            if a != b and b in a:
+                return False
+            if any(a.endswith(b[:i]) for i in range(1, min(len(a), len(b)))):
+                return False
+    return True
+
+
 def repair_text(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -> Column:
     """One left-to-right pass of literal substitutions whose output is never rescanned.
 
-    Multi-character keys are replaced first; they never overlap each other, so replacing them one
-    by one equals a single scan. An output that is also a single-character key is parked as an
-    escape sequence, then one ``translate`` maps every single-character key and the parked outputs
-    are decoded. Only native string functions are used, so the expression stays in generated code;
-    cells holding none of the multi-character keys' first characters take the ``translate`` alone.
+    Multi-character keys are replaced first with plain literal replaces; as no two of them overlap,
+    replacing them one by one equals a single scan, provided no output can complete another key.
+    So every output that is a single-character key, or the last character of a multi-character
+    key, is parked as an escape sequence. One ``translate`` then maps every single-character key
+    and the parked outputs are decoded. Only native string functions are used, so the expression
+    stays small and inside generated code; cells holding none of the multi-character keys' first
+    characters take the ``translate`` alone.
     """
     c = F.col(col) if isinstance(col, str) else col
     multi = {k: v for k, v in repairs.items() if len(k) > 1}
     single = {k: v for k, v in repairs.items() if len(k) == 1}
-    if any(len(v) != 1 for v in single.values()) or len(multi) > len(_ESCAPE_LETTERS):
-        return _repair_by_tokens(c, repairs)
+    enders = {k[-1] for k in multi}
+    clashes = {v for v in multi.values() if v in single or v in enders or _ESCAPE in v}
+    if (
+        any(len(v) != 1 for v in single.values())
+        or len(clashes) > len(_ESCAPE_LETTERS)
+        or not _independent(multi)
+        or any(len(v) != 1 for v in clashes)
+    ):
+        return repair_by_tokens(c, repairs)
     src, dst = "".join(single), "".join(single.values())
     if not multi:
         return F.translate(c, src, dst)
 
     parked: dict[str, str] = {}
-    slow = F.regexp_replace(c, _java_literal(_ESCAPE), F.lit(_ESCAPE + "p"))
+    slow = F.replace(c, F.lit(_ESCAPE), F.lit(_ESCAPE + "p"))
     for key, value in multi.items():
-        if value in single or value == _ESCAPE:
+        if value in clashes:
             value = parked.setdefault(value, _ESCAPE + _ESCAPE_LETTERS[len(parked)])
-        slow = F.regexp_replace(slow, _java_literal(key), F.lit(value))
+        slow = F.replace(slow, F.lit(key), F.lit(value))
     slow = F.translate(slow, src, dst)
     for value, code in parked.items():
-        slow = F.regexp_replace(slow, _java_literal(code), F.lit(value))
-    slow = F.regexp_replace(slow, _java_literal(_ESCAPE + "p"), F.lit(_ESCAPE))
+        slow = F.replace(slow, F.lit(code), F.lit(value))
+    slow = F.replace(slow, F.lit(_ESCAPE + "p"), F.lit(_ESCAPE))
     lead = _char_class(sorted({k[0] for k in multi}))
     return F.when(c.rlike(lead), slow).otherwise(F.translate(c, src, dst))
 
 
-def _repair_by_tokens(c: Column, repairs: Mapping[str, str]) -> Column:
+def repair_by_tokens(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -> Column:
+    """The same one-pass repair, by splitting the cell into key-or-character tokens (slower)."""
+    c = F.col(col) if isinstance(col, str) else col
     keys = sorted(repairs, key=len, reverse=True)
     pattern = "(?s)(" + "|".join(_java_literal(k) for k in keys) + "|.)"
     table = F.create_map(*[x for k, v in repairs.items() for x in (F.lit(k), F.lit(v))])
@@ -73,8 +96,7 @@ def _repair_by_tokens(c: Column, repairs: Mapping[str, str]) -> Column:
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing whitespace (the 29 characters Python strips)."""
     c = F.col(col) if isinstance(col, str) else col
-    ws = rules.WHITESPACE_CLASS
-    return F.regexp_replace(c, f"^{ws}+|{ws}+\\z", "")
+    return F.btrim(c, F.lit(rules.WHITESPACE_CHARS))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -38,16 +38,21 @@ def locality_join(points: DataFrame, incidents: DataFrame, code: str = "CODIGO_L
 
     Planned as a broadcast inner join (points are the build side) plus the points no incident
     matches, which equals the left outer join without streaming the facts through a sort-merge.
+    The point key ``Codigo_Localidad`` and the incident key differ only by case, so columns are
+    taken from their own side by reference rather than by name.
     """
     keyed = incidents.withColumn("_code", F.col(code).cast("string"))
-    pts = _maybe_broadcast(points)
-    matched = keyed.join(pts, keyed["_code"] == pts["Codigo_Localidad"], "inner").drop("_code")
-    seen = keyed.where(F.col("_code").isNotNull()).select(F.col("_code").alias("Codigo_Localidad")).distinct()
-    lonely = points.join(seen, "Codigo_Localidad", "left_anti")
-    for field in incidents.schema.fields:
-        lonely = lonely.withColumn(field.name, F.lit(None).cast(field.dataType))
-    cols = ["Codigo_Localidad", "X", "Y", *incidents.columns]
-    return matched.select(*cols).unionByName(lonely.select(*cols))
+    pts = _maybe_broadcast(points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y"))
+    matched = keyed.join(pts, keyed["_code"] == pts["_pcode"], "inner").select(
+        F.col("_pcode"), "X", "Y", *[keyed[c] for c in incidents.columns]
+    )
+    seen = keyed.where(F.col("_code").isNotNull()).select(F.col("_code").alias("_pcode")).distinct()
+    lonely = points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y").join(seen, "_pcode", "left_anti")
+    lonely = lonely.select(
+        "_pcode", "X", "Y", *[F.lit(None).cast(f.dataType).alias(f.name) for f in incidents.schema.fields]
+    )
+    both = matched.unionByName(lonely)
+    return both.withColumnRenamed("_pcode", "Codigo_Localidad")
 
 
 def _fact_summary(incidents: DataFrame, code: str, ident: str, name: str, extra_keys=()) -> DataFrame:

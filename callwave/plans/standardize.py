@@ -37,7 +37,8 @@ def map_columns(df: DataFrame, fn, columns: Sequence[str] | None = None) -> Data
 
 
 def repair_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One repair pass over every text cell."""
+    """One repair pass over every text cell; each column keeps its own expression so a job
+    that needs few columns repairs only those."""
     return map_columns(df, repair_text, columns)
 
 

@@ -23,6 +23,12 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
+# The same 29 characters as a plain string, for trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Mis-decoding repairs, applied in a single left-to-right pass whose output is never rescanned.
 # Keys are mostly UTF-8 text read as Windows-1252, plus code page 850 read as Latin-1 and the
 # lossy fallbacks of the feed ("?" for lost letters, no-break space). Written as escapes because
