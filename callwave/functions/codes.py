@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callwave import rules
-from callwave.functions.text import strip_whitespace
+from callwave.functions.text import sql_name, sql_string, strip_whitespace
 
 
 def literal_map(mapping: Mapping) -> Column:
@@ -20,9 +20,25 @@ def literal_map(mapping: Mapping) -> Column:
     return F.create_map(*items)
 
 
+def map_sql(mapping: Mapping) -> str:
+    """A SQL map literal; None values become typed nulls."""
+    def value(v):
+        if v is None:
+            return "CAST(NULL AS STRING)"
+        return sql_string(v) if isinstance(v, str) else repr(v)
+
+    def key(k):
+        return sql_string(k) if isinstance(k, str) else repr(k)
+
+    return "map(" + ", ".join(f"{key(k)}, {value(v)}" for k, v in mapping.items()) + ")"
+
+
 def recode(col: Column | str, mapping: Mapping[str, str | None] = rules.CATEGORY_RECODE) -> Column:
     """Whole-value lookup: a hit gives the mapped value (None maps to null), a miss keeps the cell."""
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        ref, table = sql_name(col), map_sql(mapping)
+        return F.expr(f"CASE WHEN map_contains_key({table}, {ref}) THEN try_element_at({table}, {ref}) ELSE {ref} END")
+    c = col
     table = literal_map(mapping)
     return F.when(F.map_contains_key(table, c), F.try_element_at(table, c)).otherwise(c)
 

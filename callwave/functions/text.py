@@ -29,6 +29,27 @@ def _char_class(chars: Iterable[str]) -> str:
     return "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in chars) + "]"
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``; every character outside printable ASCII (and the
+    quote and backslash) is written as a ``\\uXXXX`` escape."""
+    out = []
+    for ch in text:
+        o = ord(ch)
+        if 32 <= o < 127 and ch not in "'\\":
+            out.append(ch)
+        elif o <= 0xFFFF:
+            out.append(f"\\u{o:04x}")
+        else:
+            hi, lo = divmod(o - 0x10000, 0x400)
+            out.append(f"\\u{0xD800 + hi:04x}\\u{0xDC00 + lo:04x}")
+    return "'" + "".join(out) + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _independent(keys: Iterable[str]) -> bool:
     """True when no key overlaps or contains another, so they can be replaced one by one."""
     keys = list(keys)
@@ -52,6 +73,10 @@ def repair_text(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -
     stays small and inside generated code; cells holding none of the multi-character keys' first
     characters take the ``translate`` alone.
     """
+    if isinstance(col, str):
+        sql = repair_sql(sql_name(col), repairs)
+        if sql is not None:
+            return F.expr(sql)
     c = F.col(col) if isinstance(col, str) else col
     multi = {k: v for k, v in repairs.items() if len(k) > 1}
     single = {k: v for k, v in repairs.items() if len(k) == 1}
@@ -82,6 +107,37 @@ def repair_text(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -
     return F.when(c.rlike(lead), slow).otherwise(F.translate(c, src, dst))
 
 
+def repair_sql(ref: str, repairs: Mapping[str, str] = rules.REPAIRS) -> str | None:
+    """The one-pass repair of the SQL expression ``ref`` as SQL text (one parse instead of one
+    call per node), or None when the table needs the token-based repair."""
+    multi = {k: v for k, v in repairs.items() if len(k) > 1}
+    single = {k: v for k, v in repairs.items() if len(k) == 1}
+    enders = {k[-1] for k in multi}
+    clashes = {v for v in multi.values() if v in single or v in enders or _ESCAPE in v}
+    if (
+        any(len(v) != 1 for v in single.values())
+        or len(clashes) > len(_ESCAPE_LETTERS)
+        or not _independent(multi)
+        or any(len(v) != 1 for v in clashes)
+    ):
+        return None
+    fast = f"translate({ref}, {sql_string(''.join(single))}, {sql_string(''.join(single.values()))})"
+    if not multi:
+        return fast
+    parked: dict[str, str] = {}
+    slow = f"replace({ref}, {sql_string(_ESCAPE)}, {sql_string(_ESCAPE + 'p')})"
+    for key, value in multi.items():
+        if value in clashes:
+            value = parked.setdefault(value, _ESCAPE + _ESCAPE_LETTERS[len(parked)])
+        slow = f"replace({slow}, {sql_string(key)}, {sql_string(value)})"
+    slow = f"translate({slow}, {sql_string(''.join(single))}, {sql_string(''.join(single.values()))})"
+    for value, code in parked.items():
+        slow = f"replace({slow}, {sql_string(code)}, {sql_string(value)})"
+    slow = f"replace({slow}, {sql_string(_ESCAPE + 'p')}, {sql_string(_ESCAPE)})"
+    lead = sql_string("[" + "".join(sorted({k[0] for k in multi})) + "]")
+    return f"CASE WHEN {ref} RLIKE {lead} THEN {slow} ELSE {fast} END"
+
+
 def repair_by_tokens(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -> Column:
     """The same one-pass repair, by splitting the cell into key-or-character tokens (slower)."""
     c = F.col(col) if isinstance(col, str) else col
@@ -113,7 +169,11 @@ def blank_to_null(col: Column | str) -> Column:
 
 def na_token_to_null(col: Column | str, tokens: Iterable[str] = rules.NA_TOKENS) -> Column:
     """Null a cell that is exactly one of the missing-value tokens of a CSV load."""
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        ref = sql_name(col)
+        listed = ", ".join(sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN NOT ({ref} IN ({listed})) THEN {ref} END")
+    c = col
     return F.when(~c.isin(*tokens), c)
 
 

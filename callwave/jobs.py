@@ -18,8 +18,11 @@ from callwave.functions.text import is_blank
 from callwave.functions.text import normalize_text as normalize_text_expr
 from callwave.operators import aggregates as agg
 from callwave.operators import geo, notes, quality, series
+from callwave.plans import publish
 from callwave.plans import standardize as std
+from callwave.sources.parquet import read_back, write_parquet, write_partitioned
 from callwave.sources.tables import call_rows, read_table
+from callwave.workspace import new_folder
 
 KEYS = ("file_id", "row_no")
 
@@ -304,3 +307,42 @@ map_layer_full = _map("full")
 
 def map_layer_by_month(spark: SparkSession, root: str) -> DataFrame:
     return geo.map_layer_by_month(locality_points(spark, root), incidents(spark, root))
+
+
+# Published datasets --------------------------------------------------------------------------
+
+
+def detail_parquet_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the detail twice in overwrite mode to one folder and read it back."""
+    detail = incidents(spark, root)
+    path = new_folder(spark, "detalle")
+    write_parquet(detail, path)
+    write_parquet(detail, path)
+    return read_back(spark, path, detail.schema)
+
+
+def detail_by_month_write(spark: SparkSession, root: str) -> DataFrame:
+    """The detail published by year and month of the dispatch date, read back."""
+    return publish.write_detail_by_month(incidents(spark, root), new_folder(spark, "detalle_mes"))
+
+
+def partitioned_counts_write(spark: SparkSession, root: str) -> DataFrame:
+    """Priority-type counts written by key over an earlier, different write, then read back."""
+    counts = agg.priority_type_counts(incidents(spark, root))
+    path = new_folder(spark, "conteos")
+    earlier = counts.select(
+        F.concat(F.coalesce("PRIORIDAD_FINAL", F.lit("")), F.lit(" (anterior)")).alias("PRIORIDAD_FINAL"),
+        "TIPO_INCIDENTE", (F.col("TOTAL") * 2).alias("TOTAL"),
+    )
+    keys = ["PRIORIDAD_FINAL", "TIPO_INCIDENTE"]
+    write_partitioned(earlier, path, keys, cluster=True)
+    write_partitioned(counts, path, keys, cluster=True)
+    return read_back(spark, path, publish.count_schema(counts.schema, keys))
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Publish detail and dashboard counts (twice, so the second run replaces the first)."""
+    detail = incidents(spark, root)
+    processed, dashboard = new_folder(spark, "procesada"), new_folder(spark, "dashboard")
+    publish.publish_dashboard(detail, processed, dashboard)
+    return publish.publish_report(spark, publish.publish_dashboard(detail, processed, dashboard))

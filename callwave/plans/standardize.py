@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callwave import rules
-from callwave.functions.codes import coerce_whole_number, decode_priority, recode, resolve_locality_code
-from callwave.functions.temporal import calendar_parts, parse_dispatch_time
-from callwave.functions.text import blank_to_null, na_token_to_null, normalize_text, repair_text
+from callwave.functions import sqltext as S
+from callwave.functions.text import sql_name
 
 
 def _string_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
@@ -30,31 +29,31 @@ def _string_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
 
 
-def map_columns(df: DataFrame, fn, columns: Sequence[str] | None = None) -> DataFrame:
-    """Apply a column expression to the given (default: all string) columns in one projection."""
+def map_columns(df: DataFrame, builder, columns: Sequence[str] | None = None) -> DataFrame:
+    """Apply a SQL cell builder to the given (default: all string) columns in one projection."""
     cols = set(_string_columns(df, columns))
-    return df.select(*[fn(F.col(n)).alias(n) if n in cols else F.col(n) for n in df.columns])
+    return S.project(df, {n: builder(sql_name(n)) if n in cols else sql_name(n) for n in df.columns})
 
 
 def repair_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One repair pass over every text cell; each column keeps its own expression so a job
     that needs few columns repairs only those."""
-    return map_columns(df, repair_text, columns)
+    return map_columns(df, S.repair, columns)
 
 
 def normalize_cells(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """No-break space to space, strip, upper-case over every text cell."""
-    return map_columns(df, normalize_text, columns)
+    return map_columns(df, S.normalize, columns)
 
 
 def blank_cells_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Null every empty or whitespace-only text cell."""
-    return map_columns(df, blank_to_null, columns)
+    return map_columns(df, S.blank_to_null, columns)
 
 
 def na_tokens_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Null every text cell that is exactly a missing-value token."""
-    return map_columns(df, na_token_to_null, columns)
+    return map_columns(df, S.na_to_null, columns)
 
 
 def coalesce_aliases(df: DataFrame, sources: Mapping[str, Sequence[str]], keep: Sequence[str] = ()) -> DataFrame:
@@ -63,16 +62,16 @@ def coalesce_aliases(df: DataFrame, sources: Mapping[str, Sequence[str]], keep:
     Aliases absent from ``df`` are skipped; a canonical column with no present alias is null.
     """
     present = set(df.columns)
-    out = [F.col(k) for k in keep]
+    out = {k: sql_name(k) for k in keep}
     for canon, names in sources.items():
-        have = [F.col(n) for n in names if n in present]
+        have = [sql_name(n) for n in names if n in present]
         if not have:
-            out.append(F.lit(None).cast("string").alias(canon))
+            out[canon] = "CAST(NULL AS STRING)"
         elif len(have) == 1:
-            out.append(have[0].alias(canon))
+            out[canon] = have[0]
         else:
-            out.append(F.coalesce(*have).alias(canon))
-    return df.select(*out)
+            out[canon] = f"coalesce({', '.join(have)})"
+    return S.project(df, out)
 
 
 def read_stage_clean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -95,20 +94,24 @@ def standardize(raw: DataFrame, keep: Sequence[str], day_first: bool = False) ->
     df = raw.select(*keep, *text)
     df = normalize_cells(df, text)
     df = repair_cells(df, text)
-    df = df.withColumn("CODIGO_LOCALIDAD", resolve_locality_code("CODIGO_LOCALIDAD"))
-    df = df.select(
-        *[recode(F.col(n)).alias(n) if n in rules.RECODED_COLUMNS else F.col(n) for n in df.columns]
-    )
-    df = df.withColumns(
-        {"PRIORIDAD_FINAL": decode_priority("PRIORIDAD_FINAL"), "EDAD": coerce_whole_number("EDAD")}
-    )
+    typed = {n: sql_name(n) for n in df.columns}
+    typed["CODIGO_LOCALIDAD"] = S.locality_code(sql_name("CODIGO_LOCALIDAD"))
+    for n in rules.RECODED_COLUMNS:
+        typed[n] = S.recode(sql_name(n))
+    df = S.project(df, typed)
+    df = S.project(df, {
+        **{n: sql_name(n) for n in df.columns},
+        "PRIORIDAD_FINAL": S.decode_priority(sql_name("PRIORIDAD_FINAL")),
+        "EDAD": S.whole_number(sql_name("EDAD")),
+    })
     still_text = [n for n in text if n not in ("CODIGO_LOCALIDAD", "EDAD")]
     df = repair_cells(df, still_text)
-    df = df.withColumn(
-        "FECHA_INICIO_DESPLAZAMIENTO_MOVIL",
-        parse_dispatch_time("FECHA_INICIO_DESPLAZAMIENTO_MOVIL", day_first=day_first),
-    )
-    df = df.withColumns(calendar_parts("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"))
+    ts = sql_name("FECHA_INICIO_DESPLAZAMIENTO_MOVIL")
+    df = S.project(df, {
+        **{n: sql_name(n) for n in df.columns},
+        "FECHA_INICIO_DESPLAZAMIENTO_MOVIL": S.dispatch_time(ts, day_first=day_first),
+    })
+    df = S.project(df, {**{n: sql_name(n) for n in df.columns}, **S.calendar(ts)})
     return df.select(*keep, *rules.STANDARD_COLUMNS)
 
 

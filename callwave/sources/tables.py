@@ -13,11 +13,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over every core when it arrives in fewer splits than the cluster has cores.
 
-    Cleaning incident text is CPU work per row. A large table already scans as many splits and is
-    left alone (no shuffle); a file written as one row group would otherwise be cleaned by one task.
+    Cleaning incident text is CPU work per row. A table stored as at least as many files as the
+    cluster has cores already scans in parallel and is left alone (no shuffle); a table stored as
+    one file of few row groups would otherwise be cleaned by few tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 
