@@ -346,3 +346,17 @@ def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
     processed, dashboard = new_folder(spark, "procesada"), new_folder(spark, "dashboard")
     publish.publish_dashboard(detail, processed, dashboard)
     return publish.publish_report(spark, publish.publish_dashboard(detail, processed, dashboard))
+
+
+def incremental_dashboard_append(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
+    """Refresh the dashboard batch by batch in append mode; return the daily counts summed.
+
+    A batch is the files received in one calendar month. Each batch's detail and five count tables
+    are appended and the batch is then recorded as finished, so a rerun after a stop skips the
+    finished batches. ``stop_after`` ends the run after that many new batches (a planned stop).
+    """
+    processed, dashboard = new_folder(spark, "procesada"), new_folder(spark, "dashboard")
+    return publish.append_by_month(
+        spark, call_rows(spark, root), read_table(spark, root, "extract_files"),
+        processed, dashboard, stop_after=stop_after,
+    )
