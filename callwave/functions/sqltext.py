@@ -23,9 +23,12 @@ _DECIMAL = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
 
 
 def project(df: DataFrame, exprs: Mapping[str, str]) -> DataFrame:
-    """Select the named SQL expressions (in order) with one expression call."""
-    body = ", ".join(f"{sql} AS {sql_name(name)}" for name, sql in exprs.items())
-    return df.select(F.expr(f"struct({body})").alias("_row")).select("_row.*")
+    """Select the named SQL expressions (in order) with one ``selectExpr`` call.
+
+    Each output is its own top-level expression, so Catalyst collapses stacked projections
+    column by column instead of copying a shared row struct into every field.
+    """
+    return df.selectExpr(*[f"{sql} AS {sql_name(name)}" for name, sql in exprs.items()])
 
 
 def as_column(sql: str) -> Column:
