@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: More parts than partitions, as hashing them to partitions leaves some partitions without any.
-PER_PARTITION = 3
+PER_PARTITION = 2
 
 
 def part_count(spark: SparkSession) -> int:

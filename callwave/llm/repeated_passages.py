@@ -32,8 +32,9 @@ def _repeated(rows: DataFrame, kind: type) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         # again: what a part has seen twice itself, so that it counts twice
         values, times = np.unique(np.concatenate([unpacked(table[c], kind) for c in ("seen", "again")]), return_counts=True)
-        values = values[times > 1]
-        found = [np.intersect1d(np.frombuffer(x, kind), values).tobytes() for x in table["asked"].to_pylist()]
+        values = np.append(values[times > 1], np.iinfo(kind).max)
+        asked = [np.frombuffer(x, kind) for x in table["asked"].to_pylist()]
+        found = [x[values[np.searchsorted(values[:-1], x)] == x].tobytes() for x in asked]
         return pa.table({"part": table["part"], "shard": table["shard"], "found": pa.array(found, pa.binary())})
 
     return rows.groupBy("shard").applyInArrow(answer, _FOUND).where("length(found) > 0")
