@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callwave.llm.exchange import by_shard, in_parts, part_count, row_schema, unpacked
+from callwave.llm.exchange import by_shard, in_parts, row_schema, shard_count, unpacked
 from callwave.llm.words import LOWER, mixed
 from callwave.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def _line_hashes(text: str | None, min_chars: int) -> list[int | None]:
 
 def _packed_lines(parts: DataFrame, min_chars: int) -> DataFrame:
     """For each part and shard: distinct line hashes, with the number of the part's documents."""
-    shards = part_count(parts.sparkSession)
+    shards = shard_count(parts.sparkSession)
 
     def pack(table: pa.Table) -> pa.Table:
         lines = [x for t in table["text"] for x in {*_line_hashes(t.as_py(), min_chars)} if x is not None]

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: More parts than partitions, as hashing them to partitions leaves some partitions without any.
-PER_PARTITION = 2
+
+def shard_count(spark: SparkSession) -> int:
+    """As many shards as the session has shuffle partitions, whose number grows with the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def part_count(spark: SparkSession) -> int:
-    """Parts, and shards, for the session's shuffle partitions, which grow with the data."""
-    return PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Twice as many parts, as they hold whole texts and a shuffle deals them out unevenly."""
+    return 2 * shard_count(spark)
 
 
 def in_parts(docs: DataFrame, keep: Sequence[str], text_col: str) -> DataFrame:

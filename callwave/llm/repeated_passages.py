@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callwave.llm.exchange import by_shard, in_parts, part_count, row_schema, unpacked
+from callwave.llm.exchange import by_shard, in_parts, row_schema, shard_count, unpacked
 from callwave.llm.words import Words, covered, sequences, words
 from callwave.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def remove_repeated_passages(
     and gives an empty text. Repeated rows are copies like any others. Kept columns may be null;
     the other columns are ignored.
     """
-    size, shards = (window + 1) // 2, part_count(docs.sparkSession)
+    size, shards = (window + 1) // 2, shard_count(docs.sparkSession)
     parts = in_parts(docs, keep, text_col)
 
     def probe(table: pa.Table) -> pa.Table:
