@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from callwave.llm.components import components
 from callwave.llm.exchange import row_schema
-from callwave.llm.words import ends_of, mixed, sequences, words
+from callwave.llm.words import ends_of, mixed, sequences, slices, words
 from callwave.sources.tables import read_table
 from callwave.workspace import saved
 
@@ -128,7 +128,7 @@ def near_duplicates(
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = shingle_sets(batch["text"])
             nodes = np.array([int(np.bitwise_xor.reduce(mixed(s ^ np.uint64(len(s))))) if len(s) else 0 for s in sets], np.uint64)
             yield pa.RecordBatch.from_pydict({

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from callwave.llm.exchange import row_schema
 from callwave.llm.statistics import text_counts
+from callwave.llm.words import slices
 from callwave.sources.tables import read_table
 from callwave.workspace import saved
 
@@ -41,7 +42,7 @@ def with_features(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col:
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).cast("string").alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "features": pa.array(list(_features(batch["text"])), pa.list_(pa.float64()))})
 
     return rows.mapInArrow(measure, row_schema(rows, features=T.ArrayType(T.DoubleType()))).select("row.*", "features")

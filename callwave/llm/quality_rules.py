@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from callwave.llm.exchange import row_schema
 from callwave.llm.statistics import text_counts
+from callwave.llm.words import slices
 from callwave.sources.tables import read_table
 
 _SYMBOLS = "#*$%&|<>"
@@ -70,12 +71,14 @@ def judge_quality(
     chunks outside their band) and ``kept``. A null or empty text has no words and fails. Kept
     columns may be null; repeated rows are judged alike; other columns are ignored.
     """
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string").alias("text")
+    rows = docs.select(F.struct(*[c for c in keep if c != text_col]).alias("row"), text)
+    passed = {"text": T.StringType()} if text_col in keep else {}  # the text goes to Python only once
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=bands.level)
-        for batch in batches:
+        for batch in slices(batches):
             c = text_counts(batch["text"])
             failed = (c.n_words < min_words) | (100 * c.n_repeat_words > max_repeat_percent * c.n_words)
             lines, ratios, bad = [], [], []
@@ -90,14 +93,15 @@ def judge_quality(
             kept = ~failed & ~np.array(outside, bool) & (np.array(bad) <= bands.bad_share)
             values = c.n_words, c.word_chars, c.of(_SYMBOLS), pa.array(lines, pa.int64()), c.n_repeat_words
             yield pa.RecordBatch.from_pydict(
-                {"row": batch["row"]} | dict(zip(counts, values, strict=True))
+                {"row": batch["row"]} | {name: batch[name] for name in passed} | dict(zip(counts, values, strict=True))
                 | {"base_failed": failed, "ratio": pa.array(ratios, pa.float64()), "bad_chunks": pa.array(bad, pa.float64()), "kept": kept}
             )
 
     schema = row_schema(
-        rows, **{c: T.LongType() for c in counts}, base_failed=T.BooleanType(), ratio=T.DoubleType(), bad_chunks=T.DoubleType(), kept=T.BooleanType()
+        rows, **passed, **{c: T.LongType() for c in counts}, base_failed=T.BooleanType(), ratio=T.DoubleType(), bad_chunks=T.DoubleType(), kept=T.BooleanType()
     )
-    return rows.mapInArrow(judge, schema).select("row.*", *schema.fieldNames()[1:])
+    judged = rows.mapInArrow(judge, schema)
+    return judged.select("row.*", *[F.col(c).alias(text_col if c in passed else c) for c in schema.fieldNames()[1:]])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

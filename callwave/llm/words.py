@@ -7,6 +7,7 @@ and over word hashes, which prefix sums evaluate for every position at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +62,13 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return whole[first[0] : first[-1]], first - first[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that arrays over all their words stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def ends_of(lengths: np.ndarray) -> np.ndarray:
     """0 and the running totals of ``lengths``."""
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
