@@ -1,17 +1,15 @@
 """The cell-cleaning expressions as Spark SQL text.
 
 Each builder takes the SQL text of its input (a quoted column name or another builder's output)
-and returns SQL text. A whole projection is then sent to Spark as one parsed expression, which
-keeps plan construction cheap however many rules and columns a step has, and the result is the
-same native expression tree the column functions build.
+and returns SQL text, in which the input stands once. A whole projection is then sent to Spark as one
+parsed expression, which keeps plan construction cheap however many rules and columns a step has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from callwave import rules
 from callwave.functions.text import repair_sql, sql_name, sql_string
@@ -31,13 +29,19 @@ def project(df: DataFrame, exprs: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*[f"{sql} AS {sql_name(name)}" for name, sql in exprs.items()])
 
 
-def as_column(sql: str) -> Column:
-    return F.expr(sql)
+def bind(ref: str, body: Callable[[str], str]) -> str:
+    """``body`` of the value of ``ref``, which is named once however often the body uses it.
+
+    Steps are stacked by substituting one into the next, also when a filter on a result moves below
+    them. With one mention each the expression grows with the number of steps; with several it would
+    double at every step.
+    """
+    return f"get(transform(array({ref}), v -> {body('v')}), 0)"
 
 
 def na_to_null(ref: str, tokens: Iterable[str] = rules.NA_TOKENS) -> str:
     listed = ", ".join(sql_string(t) for t in tokens)
-    return f"CASE WHEN NOT ({ref} IN ({listed})) THEN {ref} END"
+    return bind(ref, lambda v: f"CASE WHEN NOT ({v} IN ({listed})) THEN {v} END")
 
 
 def strip(ref: str) -> str:
@@ -45,7 +49,7 @@ def strip(ref: str) -> str:
 
 
 def blank_to_null(ref: str) -> str:
-    return f"CASE WHEN {strip(ref)} != '' THEN {ref} END"
+    return bind(ref, lambda v: f"CASE WHEN {strip(v)} != '' THEN {v} END")
 
 
 def normalize(ref: str) -> str:
@@ -53,10 +57,7 @@ def normalize(ref: str) -> str:
 
 
 def repair(ref: str) -> str:
-    sql = repair_sql(ref)
-    if sql is None:
-        raise ValueError("the repair table cannot be written as literal replaces")
-    return sql
+    return bind(ref, repair_sql)
 
 
 def map_literal(mapping: Mapping) -> str:
@@ -70,7 +71,7 @@ def map_literal(mapping: Mapping) -> str:
 
 def recode(ref: str, mapping: Mapping[str, str | None] = rules.CATEGORY_RECODE) -> str:
     table = map_literal(mapping)
-    return f"CASE WHEN map_contains_key({table}, {ref}) THEN try_element_at({table}, {ref}) ELSE {ref} END"
+    return bind(ref, lambda v: f"CASE WHEN map_contains_key({table}, {v}) THEN try_element_at({table}, {v}) ELSE {v} END")
 
 
 def decode_priority(ref: str, labels: Mapping[str, str] = rules.PRIORITY_LABELS) -> str:
@@ -83,46 +84,44 @@ def locality_code(
     corrections: Mapping[str, str] = rules.LOCALITY_NAME_CORRECTIONS,
     sentinels: Iterable[str] = rules.LOCALITY_CODE_SENTINELS,
 ) -> str:
-    v = f"upper({strip(ref)})"
     by_name = map_literal({name: code for code, name in catalogue.items()})
     fixed = map_literal(corrections)
     listed = ", ".join(sql_string(s) for s in sentinels)
     pattern = sql_string(_NUMERIC_CODE)
-    return (
+    return bind(f"upper({strip(ref)})", lambda v: (
         f"CASE WHEN {v} IS NULL OR {v} IN ({listed}) THEN CAST(NULL AS BIGINT) "
         f"WHEN {v} RLIKE {pattern} THEN try_cast(regexp_extract({v}, {pattern}, 1) AS BIGINT) "
         f"ELSE CAST(try_element_at({by_name}, coalesce(try_element_at({fixed}, {v}), {v})) AS BIGINT) END"
-    )
+    ))
 
 
 def whole_number(ref: str) -> str:
-    v = strip(ref)
-    d = f"(CASE WHEN {v} RLIKE {sql_string(_DECIMAL)} THEN try_cast({v} AS DECIMAL(38,18)) END)"
-    return f"CASE WHEN {d} = floor({d}) THEN try_cast({d} AS BIGINT) END"
+    """Text holding a whole decimal number to a long, anything else to null. The value goes through a
+    wide decimal, because casting ``12.0`` straight to a long fails."""
+    number = bind(strip(ref), lambda v: f"CASE WHEN {v} RLIKE {sql_string(_DECIMAL)} THEN try_cast({v} AS DECIMAL(38,18)) END")
+    return bind(number, lambda v: f"CASE WHEN {v} = floor({v}) THEN try_cast({v} AS BIGINT) END")
 
 
 def dispatch_time(ref: str, day_first: bool = False) -> str:
-    c = strip(ref)
+    """``yyyy-M-d`` or ``M/d/yyyy`` (``d/M/yyyy`` with ``day_first``), then optional ``H:m[:s]``, as a
+    timestamp without zone. A slashed date is first put into year-first order; a date alone means
+    midnight; a date or time that does not exist gives null."""
     order = "$3-$2-$1" if day_first else "$3-$1-$2"
-    iso = f"regexp_replace({c}, {sql_string(_SLASHED)}, {sql_string(order)})"
-    parts = f"split({iso}, {sql_string('[- :]')})"
-
-    def field(i: int) -> str:
-        return f"coalesce(try_cast(get({parts}, {i}) AS INT), 0)"
-
-    h, m, s = field(3), field(4), field(5)
-    return (
-        f"CASE WHEN {iso} RLIKE {sql_string(_CANONICAL)} AND {h} <= 23 AND {m} <= 59 AND {s} <= 59 "
-        f"THEN try_make_timestamp_ntz(try_cast(get({parts}, 0) AS INT), try_cast(get({parts}, 1) AS INT), "
-        f"try_cast(get({parts}, 2) AS INT), {h}, {m}, CAST({s} AS DECIMAL(16,6))) END"
-    )
+    iso = f"regexp_replace({strip(ref)}, {sql_string(_SLASHED)}, {sql_string(order)})"
+    fields = bind(iso, lambda v: f"CASE WHEN {v} RLIKE {sql_string(_CANONICAL)} THEN transform(split({v}, '[- :]'), x -> try_cast(x AS INT)) END")
+    h, m, s = (f"coalesce(get(v, {i}), 0)" for i in (3, 4, 5))
+    return bind(fields, lambda v: (
+        f"CASE WHEN {h} <= 23 AND {m} <= 59 AND {s} <= 59 "
+        f"THEN try_make_timestamp_ntz(get({v}, 0), get({v}, 1), get({v}, 2), {h}, {m}, CAST({s} AS DECIMAL(16,6))) END"
+    ))
 
 
 def calendar(ref: str) -> dict[str, str]:
-    names = "array(" + ", ".join(sql_string(n) for n in rules.WEEKDAYS_ES) + ")"
+    """Date, hour, English and Spanish weekday of a timestamp; all null when it is null."""
+    names = map_literal(dict(enumerate(rules.WEEKDAYS_ES)))
     return {
         "FECHA": f"to_date({ref})",
         "HORA": f"CAST(hour({ref}) AS INT)",
         "DIA_SEMANA_EN": f"date_format({ref}, 'EEEE')",
-        "DIA_SEMANA": f"element_at({names}, weekday({ref}) + 1)",
+        "DIA_SEMANA": f"try_element_at({names}, weekday({ref}))",
     }

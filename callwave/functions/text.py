@@ -1,16 +1,9 @@
-"""Column expressions for cleaning text cells.
-
-All of them are built from native Spark expressions, so they stay inside whole-stage code
-generation and need no Python worker.
-"""
+"""SQL literals, and the repair of mis-decoded text as SQL text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from callwave import rules
 
 # Escape character for parking repair outputs that are themselves single-character keys: a parked
@@ -20,15 +13,6 @@ _ESCAPE = "\ue000"
 _ESCAPE_LETTERS = "abcdefghijklmnoqrstuvwxyz"
 
 
-def _java_literal(text: str) -> str:
-    """A Java regex matching ``text`` literally."""
-    return "".join(f"\\x{{{ord(ch):X}}}" for ch in text)
-
-
-def _char_class(chars: Iterable[str]) -> str:
-    return "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in chars) + "]"
-
-
 def sql_string(text: str) -> str:
     """A Spark SQL string literal for ``text``; every character outside printable ASCII (and the
     quote and backslash) is written as a ``\\uXXXX`` escape."""
@@ -62,22 +46,15 @@ def _independent(keys: Iterable[str]) -> bool:
     return True
 
 
-def repair_text(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -> Column:
+def repair_sql(ref: str, repairs: Mapping[str, str] = rules.REPAIRS) -> str:
     """One left-to-right pass of literal substitutions whose output is never rescanned.
 
-    Multi-character keys are replaced first with plain literal replaces; as no two of them overlap,
-    replacing them one by one equals a single scan, provided no output can complete another key.
-    So every output that is a single-character key, or the last character of a multi-character
-    key, is parked as an escape sequence. One ``translate`` then maps every single-character key
-    and the parked outputs are decoded. Only native string functions are used, so the expression
-    stays small and inside generated code; cells holding none of the multi-character keys' first
-    characters take the ``translate`` alone.
+    Multi-character keys are replaced first; as no two of them overlap, replacing them one by one
+    equals a single scan, provided no output can complete another key. So every output that is a
+    single-character key, or the last character of a longer one, is parked as an escape sequence.
+    One ``translate`` then maps the single-character keys, and the parked outputs are decoded. Cells
+    without the first character of a longer key take the ``translate`` alone.
     """
-    if isinstance(col, str):
-        sql = repair_sql(sql_name(col), repairs)
-        if sql is not None:
-            return F.expr(sql)
-    c = F.col(col) if isinstance(col, str) else col
     multi = {k: v for k, v in repairs.items() if len(k) > 1}
     single = {k: v for k, v in repairs.items() if len(k) == 1}
     enders = {k[-1] for k in multi}
@@ -88,39 +65,7 @@ def repair_text(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -
         or not _independent(multi)
         or any(len(v) != 1 for v in clashes)
     ):
-        return repair_by_tokens(c, repairs)
-    src, dst = "".join(single), "".join(single.values())
-    if not multi:
-        return F.translate(c, src, dst)
-
-    parked: dict[str, str] = {}
-    slow = F.replace(c, F.lit(_ESCAPE), F.lit(_ESCAPE + "p"))
-    for key, value in multi.items():
-        if value in clashes:
-            value = parked.setdefault(value, _ESCAPE + _ESCAPE_LETTERS[len(parked)])
-        slow = F.replace(slow, F.lit(key), F.lit(value))
-    slow = F.translate(slow, src, dst)
-    for value, code in parked.items():
-        slow = F.replace(slow, F.lit(code), F.lit(value))
-    slow = F.replace(slow, F.lit(_ESCAPE + "p"), F.lit(_ESCAPE))
-    lead = _char_class(sorted({k[0] for k in multi}))
-    return F.when(c.rlike(lead), slow).otherwise(F.translate(c, src, dst))
-
-
-def repair_sql(ref: str, repairs: Mapping[str, str] = rules.REPAIRS) -> str | None:
-    """The one-pass repair of the SQL expression ``ref`` as SQL text (one parse instead of one
-    call per node), or None when the table needs the token-based repair."""
-    multi = {k: v for k, v in repairs.items() if len(k) > 1}
-    single = {k: v for k, v in repairs.items() if len(k) == 1}
-    enders = {k[-1] for k in multi}
-    clashes = {v for v in multi.values() if v in single or v in enders or _ESCAPE in v}
-    if (
-        any(len(v) != 1 for v in single.values())
-        or len(clashes) > len(_ESCAPE_LETTERS)
-        or not _independent(multi)
-        or any(len(v) != 1 for v in clashes)
-    ):
-        return None
+        raise ValueError("the repair table cannot be written as literal replaces")
     fast = f"translate({ref}, {sql_string(''.join(single))}, {sql_string(''.join(single.values()))})"
     if not multi:
         return fast
@@ -136,53 +81,3 @@ def repair_sql(ref: str, repairs: Mapping[str, str] = rules.REPAIRS) -> str | No
     slow = f"replace({slow}, {sql_string(_ESCAPE + 'p')}, {sql_string(_ESCAPE)})"
     lead = sql_string("[" + "".join(sorted({k[0] for k in multi})) + "]")
     return f"CASE WHEN {ref} RLIKE {lead} THEN {slow} ELSE {fast} END"
-
-
-def repair_by_tokens(col: Column | str, repairs: Mapping[str, str] = rules.REPAIRS) -> Column:
-    """The same one-pass repair, by splitting the cell into key-or-character tokens (slower)."""
-    c = F.col(col) if isinstance(col, str) else col
-    keys = sorted(repairs, key=len, reverse=True)
-    pattern = "(?s)(" + "|".join(_java_literal(k) for k in keys) + "|.)"
-    table = F.create_map(*[x for k, v in repairs.items() for x in (F.lit(k), F.lit(v))])
-    tokens = F.regexp_extract_all(c, F.lit(pattern), 1)
-    mapped = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(table, t), t))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(mapped, ""))
-
-
-def strip_whitespace(col: Column | str) -> Column:
-    """Remove leading and trailing whitespace (the 29 characters Python strips)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(rules.WHITESPACE_CHARS))
-
-
-def is_blank(col: Column | str) -> Column:
-    """True for an empty or whitespace-only cell."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(f"^{rules.WHITESPACE_CLASS}*\\z")
-
-
-def blank_to_null(col: Column | str) -> Column:
-    """Null an empty or whitespace-only cell; keep every other cell unchanged."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(~is_blank(c), c)
-
-
-def na_token_to_null(col: Column | str, tokens: Iterable[str] = rules.NA_TOKENS) -> Column:
-    """Null a cell that is exactly one of the missing-value tokens of a CSV load."""
-    if isinstance(col, str):
-        ref = sql_name(col)
-        listed = ", ".join(sql_string(t) for t in tokens)
-        return F.expr(f"CASE WHEN NOT ({ref} IN ({listed})) THEN {ref} END")
-    c = col
-    return F.when(~c.isin(*tokens), c)
-
-
-def normalize_text(col: Column | str) -> Column:
-    """No-break space to space, strip outer whitespace, upper-case with full case mapping."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.upper(strip_whitespace(F.translate(c, "\u00a0", " ")))
-
-
-def first_non_null(*cols: Column | str) -> Column:
-    """First non-null value among alias columns, in precedence order."""
-    return F.coalesce(*[F.col(c) if isinstance(c, str) else c for c in cols])

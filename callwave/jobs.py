@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwave import rules
-from callwave.functions.codes import coerce_whole_number, decode_priority, recode, resolve_locality_code
-from callwave.functions.temporal import calendar_parts, parse_dispatch_time
-from callwave.functions.text import is_blank
-from callwave.functions.text import normalize_text as normalize_text_expr
+from callwave.functions import sqltext as S
 from callwave.operators import aggregates as agg
 from callwave.operators import geo, notes, quality, series
 from callwave.plans import publish
 from callwave.plans import standardize as std
 from callwave.sources.parquet import read_back, write_parquet, write_partitioned
-from callwave.sources.tables import call_rows, read_table
+from callwave.sources.tables import read_table
 from callwave.workspace import new_folder
 
 KEYS = ("file_id", "row_no")
@@ -29,16 +26,16 @@ KEYS = ("file_id", "row_no")
 
 def incidents(spark: SparkSession, root: str) -> DataFrame:
     """The standardised incident table of the stored raw rows, every row kept."""
-    return std.standardize_call_rows(call_rows(spark, root))
+    return std.standardize_call_rows(read_table(spark, root, "call_rows"))
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows after the load-time cleaning and alias merge (stage one)."""
-    return std.clean_split_rows(call_rows(spark, root))
+    return std.clean_split_rows(read_table(spark, root, "call_rows"))
 
 
 def _raw_text(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    raw = call_rows(spark, root)
+    raw = read_table(spark, root, "call_rows")
     text = [c for c in rules.RAW_TEXT_COLUMNS if c in raw.columns]
     return raw.select(*KEYS, *text), text
 
@@ -62,65 +59,57 @@ def blank_cells_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coalesce_header_aliases(spark: SparkSession, root: str) -> DataFrame:
-    return _loaded(spark, root).select(
-        *KEYS, "FECHA_INICIO_DESPLAZAMIENTO_MOVIL", "CODIGO_LOCALIDAD", "PRIORIDAD_FINAL"
-    )
+    """Blank cells null, then current and legacy headers merged; values are otherwise unchanged."""
+    merged = std.coalesce_aliases(blank_cells_to_null(spark, root), rules.SPLIT_ROW_SOURCES, KEYS)
+    return merged.select(*KEYS, "FECHA_INICIO_DESPLAZAMIENTO_MOVIL", "CODIGO_LOCALIDAD", "PRIORIDAD_FINAL")
 
 
-def _raw_cell(name: str, fallback: str | None = None):
-    """A raw cell, or its legacy-header twin when the cell is null."""
-    return F.coalesce(F.col(name), F.col(fallback)) if fallback else F.col(name)
+def _cells(spark: SparkSession, root: str, **cells: str) -> DataFrame:
+    """The keys of each raw row and the given SQL expressions over its cells."""
+    keys = {k: k for k in KEYS}
+    return S.project(read_table(spark, root, "call_rows"), keys | cells)
 
 
-def resolve_locality_code_job(spark: SparkSession, root: str) -> DataFrame:
+def resolve_locality_code(spark: SparkSession, root: str) -> DataFrame:
     """The locality code of each raw row as an integer (code, float-formatted code or name)."""
-    raw = read_table(spark, root, "call_rows")
-    code = _raw_cell("codigo_localidad", "cod_localidad")
-    return raw.select(*KEYS, resolve_locality_code(code).alias("CODIGO_LOCALIDAD"))
+    return _cells(spark, root, CODIGO_LOCALIDAD=S.locality_code("coalesce(codigo_localidad, cod_localidad)"))
 
 
-def _recoded(raw: DataFrame) -> dict:
-    sources = {
-        "LOCALIDAD": _raw_cell("localidad"),
-        "GENERO": _raw_cell("genero"),
-        "UNIDAD": _raw_cell("unidad"),
-        "TIPO_INCIDENTE": _raw_cell("tipo_incidente"),
-        "PRIORIDAD_FINAL": _raw_cell("prioridad_final", "prioridad"),
-    }
-    return {n: recode(normalize_text_expr(c)).alias(n) for n, c in sources.items()}
+_CATEGORIES = {
+    "LOCALIDAD": "localidad",
+    "GENERO": "genero",
+    "UNIDAD": "unidad",
+    "TIPO_INCIDENTE": "tipo_incidente",
+    "PRIORIDAD_FINAL": "coalesce(prioridad_final, prioridad)",
+}
 
 
 def recode_categories(spark: SparkSession, root: str) -> DataFrame:
     """Normalised category cells of each raw row through the shared recode table."""
-    raw = read_table(spark, root, "call_rows")
-    return raw.select(*KEYS, *_recoded(raw).values())
+    return _cells(spark, root, **{name: S.recode(S.normalize(cell)) for name, cell in _CATEGORIES.items()})
 
 
-def decode_priority_job(spark: SparkSession, root: str) -> DataFrame:
+def decode_priority(spark: SparkSession, root: str) -> DataFrame:
     """Recoded priority of each raw row with the digits 1-4 turned into labels."""
-    raw = read_table(spark, root, "call_rows")
-    recoded = raw.select(*KEYS, _recoded(raw)["PRIORIDAD_FINAL"])
-    return recoded.select(*KEYS, decode_priority("PRIORIDAD_FINAL").alias("PRIORIDAD_FINAL"))
+    recoded = S.recode(S.normalize(_CATEGORIES["PRIORIDAD_FINAL"]))
+    return _cells(spark, root, PRIORIDAD_FINAL=S.decode_priority(recoded))
 
 
 def coerce_age(spark: SparkSession, root: str) -> DataFrame:
     """The raw age of each row as a whole number, else null."""
-    raw = read_table(spark, root, "call_rows")
-    return raw.select(*KEYS, coerce_whole_number("edad").alias("EDAD"))
+    return _cells(spark, root, EDAD=S.whole_number("edad"))
 
 
-def parse_dispatch_time_job(spark: SparkSession, root: str) -> DataFrame:
+def parse_dispatch_time(spark: SparkSession, root: str) -> DataFrame:
     """The dispatch time of each raw row (current header, else legacy) as a timestamp."""
-    raw = read_table(spark, root, "call_rows")
-    current = F.when(~is_blank("fecha_inicio_desplazamiento_movil"), F.col("fecha_inicio_desplazamiento_movil"))
-    text = F.coalesce(current, F.col("fecha_despacho_518"))
-    return raw.select(*KEYS, parse_dispatch_time(text).alias("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"))
+    text = f"coalesce({S.blank_to_null('fecha_inicio_desplazamiento_movil')}, fecha_despacho_518)"
+    return _cells(spark, root, FECHA_INICIO_DESPLAZAMIENTO_MOVIL=S.dispatch_time(text))
 
 
-def calendar_parts_job(spark: SparkSession, root: str) -> DataFrame:
+def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
     """Date, hour and weekday names of each raw row's dispatch time."""
-    parsed = parse_dispatch_time_job(spark, root)
-    return parsed.select(*KEYS, *[c.alias(n) for n, c in calendar_parts("FECHA_INICIO_DESPLAZAMIENTO_MOVIL").items()])
+    parsed = parse_dispatch_time(spark, root)
+    return S.project(parsed, {k: k for k in KEYS} | S.calendar("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"))
 
 
 def standardize_call_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -348,15 +337,15 @@ def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return publish.publish_report(spark, publish.publish_dashboard(detail, processed, dashboard))
 
 
-def incremental_dashboard_append(spark: SparkSession, root: str, stop_after: int | None = None) -> DataFrame:
+def incremental_dashboard_append(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the dashboard batch by batch in append mode; return the daily counts summed.
 
     A batch is the files received in one calendar month. Each batch's detail and five count tables
     are appended and the batch is then recorded as finished, so a rerun after a stop skips the
-    finished batches. ``stop_after`` ends the run after that many new batches (a planned stop).
+    finished batches.
     """
     processed, dashboard = new_folder(spark, "procesada"), new_folder(spark, "dashboard")
     return publish.append_by_month(
-        spark, call_rows(spark, root), read_table(spark, root, "extract_files"),
-        processed, dashboard, stop_after=stop_after,
+        spark, read_table(spark, root, "call_rows"), read_table(spark, root, "extract_files"),
+        processed, dashboard,
     )

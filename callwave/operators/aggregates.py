@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callwave import rules
+from callwave.functions.sqltext import map_literal
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "TOTAL") -> DataFrame:
@@ -183,9 +184,7 @@ def top_types_per_locality(incidents: DataFrame, k: int = 3) -> DataFrame:
 
 def locality_code_name_mismatch(incidents: DataFrame, catalogue=rules.LOCALITY_CATALOGUE) -> DataFrame:
     """Rows whose code and name disagree with the catalogue, per (code, name) pair."""
-    from callwave.functions.codes import literal_map
-
-    expected = F.try_element_at(literal_map(dict(catalogue)), F.col("CODIGO_LOCALIDAD"))
+    expected = F.expr(f"try_element_at({map_literal(dict(catalogue))}, CAST(CODIGO_LOCALIDAD AS INT))")
     both = incidents.where(F.col("CODIGO_LOCALIDAD").isNotNull() & F.col("LOCALIDAD").isNotNull()).select(
         "CODIGO_LOCALIDAD", "LOCALIDAD", expected.alias("EXPECTED")
     )

@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A points layer larger than this is joined by shuffle instead of being broadcast.
-BROADCAST_MAX_POINTS = 100_000
-
 
 def locality_points(features: DataFrame) -> DataFrame:
     """One point per feature: the code as text and X, Y falling back to the geometry per axis."""
@@ -26,23 +23,16 @@ def locality_points(features: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(points: DataFrame) -> DataFrame:
-    """Broadcast the points only after checking they are few."""
-    if points.limit(BROADCAST_MAX_POINTS + 1).count() <= BROADCAST_MAX_POINTS:
-        return F.broadcast(points)
-    return points
-
-
 def locality_join(points: DataFrame, incidents: DataFrame, code: str = "CODIGO_LOCALIDAD") -> DataFrame:
     """Points left-joined to incidents on the code as text, points preserved, before grouping.
 
-    Planned as a broadcast inner join (points are the build side) plus the points no incident
+    An inner join, which Spark broadcasts while the points are few, plus the points no incident
     matches, which equals the left outer join without streaming the facts through a sort-merge.
     The point key ``Codigo_Localidad`` and the incident key differ only by case, so columns are
     taken from their own side by reference rather than by name.
     """
     keyed = incidents.withColumn("_code", F.col(code).cast("string"))
-    pts = _maybe_broadcast(points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y"))
+    pts = points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y")
     matched = keyed.join(pts, keyed["_code"] == pts["_pcode"], "inner").select(
         F.col("_pcode"), "X", "Y", *[keyed[c] for c in incidents.columns]
     )

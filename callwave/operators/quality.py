@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callwave import rules
-from callwave.functions.temporal import parse_dispatch_time
-from callwave.functions.text import normalize_text
+from callwave.functions import sqltext as S
 from callwave.operators.aggregates import count_by
 
 
@@ -39,9 +38,9 @@ def redelivered_incidents(incidents: DataFrame) -> DataFrame:
 
 def raw_time_text(cleaned: DataFrame) -> DataFrame:
     """The loaded time cell, stripped and upper-cased, beside its parsed value."""
-    raw = normalize_text(F.col("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"))
+    raw = F.expr(S.normalize("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"))
     return cleaned.select("file_id", "row_no", raw.alias("RAW_TIME")).withColumn(
-        "_parsed", parse_dispatch_time("RAW_TIME")
+        "_parsed", F.expr(S.dispatch_time("RAW_TIME"))
     )
 
 
@@ -125,7 +124,7 @@ def _exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
 
 def dispatch_delay_by_locality(incidents: DataFrame) -> DataFrame:
     """Minutes from call reception to vehicle dispatch per locality code: count, mean, median, max."""
-    received = parse_dispatch_time("RECEPCION")
+    received = F.expr(S.dispatch_time("RECEPCION"))
     delay = F.timestamp_diff("MICROSECOND", received, F.col("FECHA_INICIO_DESPLAZAMIENTO_MOVIL")) / 60_000_000.0
     timed = incidents.select("CODIGO_LOCALIDAD", delay.alias("_d")).where(F.col("_d").isNotNull())
     summary = timed.groupBy("CODIGO_LOCALIDAD").agg(

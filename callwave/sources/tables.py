@@ -8,21 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it arrives in fewer splits than the cluster has cores.
-
-    Cleaning incident text is CPU work per row. A table stored as at least as many files as the
-    cluster has cores already scans in parallel and is left alone (no shuffle); a table stored as
-    one file of few row groups would otherwise be cleaned by few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def call_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The raw split incident rows, spread for the cleaning work."""
-    return spread(read_table(spark, root, "call_rows"))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from callwave import rules
-from callwave.functions.text import blank_to_null, normalize_text, repair_text, strip_whitespace
+from callwave.functions.sqltext import blank_to_null, normalize, repair, strip
 
 
 def repair_model(text: str) -> str:
@@ -28,13 +27,13 @@ def repair_model(text: str) -> str:
 
 def apply(spark, values, fn):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
-    return [r[0] for r in df.orderBy("i").select(fn(F.col("s"))).collect()]
+    return [r[0] for r in df.orderBy("i").selectExpr(fn("s")).collect()]
 
 
 def test_repair_examples(spark):
     values = ["Â§", "Ã±", "A?os", "Ã¡¡", " X", "Ã‘OS", "ENGATIVµ", None, "", "â€¢•", "a Ã±"]
-    assert apply(spark, values, repair_text) == [repair_model(v) if v is not None else None for v in values]
-    assert apply(spark, ["Â§"], repair_text) == ["§"]
+    assert apply(spark, values, repair) == [repair_model(v) if v is not None else None for v in values]
+    assert apply(spark, ["Â§"], repair) == ["§"]
 
 
 ALPHABET = list({ch for k in rules.REPAIRS for ch in k} | set("abAB ñp"))
@@ -43,19 +42,19 @@ ALPHABET = list({ch for k in rules.REPAIRS for ch in k} | set("abAB ñp"))
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=20))
 def test_repair_matches_left_to_right_model(spark, values):
-    assert apply(spark, values, repair_text) == [repair_model(v) for v in values]
+    assert apply(spark, values, repair) == [repair_model(v) for v in values]
 
 
 def test_whitespace_is_pythons(spark):
     spaces = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
     assert len(spaces) == 29
     values = [spaces + "a b" + spaces, spaces, "", "x"]
-    assert apply(spark, values, strip_whitespace) == [v.strip() for v in values]
+    assert apply(spark, values, strip) == [v.strip() for v in values]
     assert apply(spark, values, blank_to_null) == [values[0], None, None, "x"]
 
 
 def test_normalize(spark):
     values = ["  straße ", "añó  b", "\t", None]
-    out = apply(spark, values, normalize_text)
+    out = apply(spark, values, normalize)
     assert out == ["STRASSE", "AÑÓ  B", "", None]
-    assert apply(spark, out, normalize_text) == out
+    assert apply(spark, out, normalize) == out
