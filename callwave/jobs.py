@@ -228,7 +228,9 @@ def redelivered_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quality.time_parse_quarantine(_loaded(spark, root))
+    """Rows with a dispatch time that cannot be read, written to a table of their own."""
+    rows = quality.time_parse_quarantine(_loaded(spark, root))
+    return read_back(spark, write_parquet(rows, new_folder(spark, "cuarentena")), rows.schema)
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -246,10 +248,20 @@ def dispatch_delay_by_locality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_incident_detail(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per incident number: the latest delivery wins."""
+    """One current row per incident number: the latest delivery wins.
+
+    The files of the last month of deliveries are merged into the detail table of all earlier ones.
+    Rows without an incident number go to a side table.
+    """
     files = read_table(spark, root, "extract_files")
-    received = quality.with_received(incidents(spark, root), files)
-    return quality.standard_columns(quality.upsert_current(None, received))
+    month = F.trunc("received_at", "month")
+    last = files.agg(F.max(month)).first()[0]
+    raw, detail, side = read_table(spark, root, "call_rows"), None, new_folder(spark, "sin_numero")
+    for recent in (False, True):
+        batch_files = files.where(F.coalesce(month == F.lit(last), F.lit(False)) == F.lit(recent))
+        rows = std.standardize_call_rows(raw.join(batch_files, "file_id", "left_semi"))
+        detail = quality.merge_deliveries(detail, quality.with_received(rows, batch_files), new_folder(spark, "detalle"), side)
+    return quality.standard_columns(detail)
 
 
 def current_incident_daily_counts(spark: SparkSession, root: str) -> DataFrame:

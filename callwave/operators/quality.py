@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callwave import rules
 from callwave.functions import sqltext as S
 from callwave.operators.aggregates import count_by
+from callwave.sources.parquet import read_back, write_parquet
 
 
 def repeated_row_report(raw: DataFrame) -> DataFrame:
@@ -170,5 +171,12 @@ def rows_without_number(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("NUMERO_INCIDENTE").isNull())
 
 
+def merge_deliveries(existing: DataFrame | None, batch: DataFrame, target: str, side: str) -> DataFrame:
+    """Merge a batch into the existing table and write the result to ``target``, a new folder, so that
+    a failed run leaves the old table whole. Rows without a number are appended to ``side``."""
+    write_parquet(rows_without_number(batch), side, "append")
+    return read_back(batch.sparkSession, write_parquet(upsert_current(existing, batch), target), batch.schema)
+
+
 def standard_columns(df: DataFrame, lead=("file_id", "row_no")) -> DataFrame:
     return df.select(*lead, *rules.STANDARD_COLUMNS)

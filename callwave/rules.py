@@ -31,23 +31,23 @@ WHITESPACE_CHARS = (
 
 # Mis-decoding repairs, applied in a single left-to-right pass whose output is never rescanned.
 # Keys are mostly UTF-8 text read as Windows-1252, plus code page 850 read as Latin-1 and the
-# lossy fallbacks of the feed ("?" for lost letters, no-break space). Written as escapes because
-# several keys are invisible.
+# lossy fallbacks of the feed ("?" for lost letters, no-break space). Invisible characters are
+# written as escapes.
 REPAIRS = {
-    "\u00c3\u00a1": "\u00e1", "\u00c3\u00a9": "\u00e9", "\u00c3\u00ad": "\u00ed",
-    "\u00c3\u00b3": "\u00f3", "\u00c3\u00c1": "\u00c1", "\u00c3\u2030": "\u00c9",
-    "\u00c3\u00cd": "\u00cd", "\u00c3\u201c": "\u00d3", "\u00c3\u0161": "\u00da",
-    "\u00c3\u00b1": "\u00f1", "\u00c3\u2018": "\u00d1", "\u00c3\u00bc": "\u00fc",
-    "\u00c3\u0153": "\u00dc", "\u00c2\u00bf": "\u00bf", "\u00c2\u00a1": "\u00a1",
-    "\u00c2\u00b0": "\u00b0", "\u00c2\u00aa": "\u00aa", "\u00c2\u00ba": "\u00ba",
-    "\u00e2\u20ac\u201c": "\u2013", "\u00e2\u20ac\u201d": "\u2014",
-    "\u00e2\u20ac\u02dc": "\u2018", "\u00e2\u20ac\u2122": "\u2019",
-    "\u00e2\u20ac\u0153": "\u201c", "\u00e2\u20ac\u009d": "\u201d",
-    "\u00e2\u20ac\u00a2": "\u2022", "\u00e2\u20ac\u00a6": "\u2026",
-    "\u00c3\u00b7": "I", "\u00c2\u00a7": "\u00a7", "\u00f7": "I", "\u00b5": "A",
-    "\u2022": "N", "\u2021": "O", "\u00a7": "\u00f1", "\u00ea": "E", "?": "I",
-    "\u00a2": "N", "\u00f9": "\u00f1", "\u00a4": "n", "\u00a5": "N", "\u00e0": "O",
-    "\u00d6": "O", "\u0082": "e", "\u00a1": "I", "\u00a0": "A",
+    "Ã¡": "á", "Ã©": "é", "Ã\u00ad": "í",
+    "Ã³": "ó", "ÃÁ": "Á", "Ã‰": "É",
+    "ÃÍ": "Í", "Ã“": "Ó", "Ãš": "Ú",
+    "Ã±": "ñ", "Ã‘": "Ñ", "Ã¼": "ü",
+    "Ãœ": "Ü", "Â¿": "¿", "Â¡": "¡",
+    "Â°": "°", "Âª": "ª", "Âº": "º",
+    "â€“": "–", "â€”": "—",
+    "â€˜": "‘", "â€™": "’",
+    "â€œ": "“", "â€\u009d": "”",
+    "â€¢": "•", "â€¦": "…",
+    "Ã·": "I", "Â§": "§", "÷": "I", "µ": "A",
+    "•": "N", "‡": "O", "§": "ñ", "ê": "E", "?": "I",
+    "¢": "N", "ù": "ñ", "¤": "n", "¥": "N", "à": "O",
+    "Ö": "O", "\u0082": "e", "¡": "I", "\u00a0": "A",
 }
 
 # Header aliases: canonical name first, then the variants it absorbs, in precedence order.

@@ -92,6 +92,12 @@ def test_unreadable_times_are_set_aside(spark, tables):
     assert rows(jobs.time_parse_quarantine(spark, tables)) == [(1, 3, "2021-04-31 10:00"), (2, 4, "SIN FECHA"), (2, 4, "SIN FECHA")]
 
 
+def test_latest_delivery_replaces_earlier_ones(spark, tables):
+    detail = jobs.upsert_incident_detail(spark, tables).select("NUMERO_INCIDENTE", "file_id", "PRIORIDAD_FINAL")
+    assert rows(detail) == [("A1", 2, "ALTA"), ("A2", 1, "ALTA"), ("A3", 1, None)]
+    assert rows(jobs.current_incident_daily_counts(spark, tables)) == [(None, 2), (dt.date(2021, 3, 2), 1)]
+
+
 def test_repeated_rows(spark, tables):
     assert rows(jobs.repeated_row_report(spark, tables)) == [(2, 4, 2)]
     assert jobs.drop_repeated_rows(spark, tables).count() == 4
