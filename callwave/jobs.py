@@ -8,18 +8,18 @@ incident table, so every result grows with the stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwave import rules
 from callwave.functions import sqltext as S
 from callwave.operators import aggregates as agg
-from callwave.operators import geo, notes, quality, series
-from callwave.plans import publish
+from callwave.operators import corrections, deliveries, events, geo, models, notes, quality, series
+from callwave.plans import publish, release
 from callwave.plans import standardize as std
 from callwave.sources.parquet import read_back, write_parquet, write_partitioned
 from callwave.sources.tables import read_table
-from callwave.workspace import new_folder
+from callwave.workspace import new_folder, saved
 
 KEYS = ("file_id", "row_no")
 
@@ -29,6 +29,17 @@ def incidents(spark: SparkSession, root: str) -> DataFrame:
     return std.standardize_call_rows(read_table(spark, root, "call_rows"))
 
 
+def _received(spark: SparkSession, root: str) -> DataFrame:
+    """The standardised rows of all files whose arrival is known, with ``received_at``."""
+    files = read_table(spark, root, "extract_files").select("file_id", "received_at")
+    return incidents(spark, root).join(files, "file_id")
+
+
+def _last_month(files: DataFrame) -> Column:
+    """The first day of the last month in which a file was received."""
+    return F.lit(files.agg(F.max(F.trunc("received_at", "month"))).first()[0])
+
+
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows after the load-time cleaning and alias merge (stage one)."""
     return std.clean_split_rows(read_table(spark, root, "call_rows"))
@@ -254,11 +265,10 @@ def upsert_incident_detail(spark: SparkSession, root: str) -> DataFrame:
     Rows without an incident number go to a side table.
     """
     files = read_table(spark, root, "extract_files")
-    month = F.trunc("received_at", "month")
-    last = files.agg(F.max(month)).first()[0]
+    late = F.trunc("received_at", "month") == _last_month(files)
     raw, detail, side = read_table(spark, root, "call_rows"), None, new_folder(spark, "sin_numero")
     for recent in (False, True):
-        batch_files = files.where(F.coalesce(month == F.lit(last), F.lit(False)) == F.lit(recent))
+        batch_files = files.where(F.coalesce(late, F.lit(False)) == F.lit(recent))
         rows = std.standardize_call_rows(raw.join(batch_files, "file_id", "left_semi"))
         detail = quality.merge_deliveries(detail, quality.with_received(rows, batch_files), new_folder(spark, "detalle"), side)
     return quality.standard_columns(detail)
@@ -352,12 +362,65 @@ def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
 def incremental_dashboard_append(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the dashboard batch by batch in append mode; return the daily counts summed.
 
-    A batch is the files received in one calendar month. Each batch's detail and five count tables
-    are appended and the batch is then recorded as finished, so a rerun after a stop skips the
-    finished batches.
+    A batch is the files received in one calendar month. The last month's comes in a run of its own,
+    which skips all batches that are finished.
     """
     processed, dashboard = new_folder(spark, "procesada"), new_folder(spark, "dashboard")
-    return publish.append_by_month(
-        spark, read_table(spark, root, "call_rows"), read_table(spark, root, "extract_files"),
-        processed, dashboard,
-    )
+    raw, files = read_table(spark, root, "call_rows"), read_table(spark, root, "extract_files")
+    publish.append_by_month(raw, files.where(F.trunc("received_at", "month") < _last_month(files)), processed, dashboard)
+    return publish.append_by_month(raw, files, processed, dashboard)
+
+
+def quality_gated_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the dashboard from complete files only; return the published daily counts."""
+    folders = [new_folder(spark, n) for n in ("procesada", "dashboard", "incompletos")]
+    return release.publish_complete_files(incidents(spark, root), *folders)
+
+
+def open_data_release(spark: SparkSession, root: str) -> DataFrame:
+    """The incidents for public release, without small groups or identifying fields."""
+    return release.release_open_data(upsert_incident_detail(spark, root), new_folder(spark, "datos_abiertos"))
+
+
+def refresh_changed_months(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
+    """Store the detail of the files received before ``since`` by month, merge the later ones, and
+    report the months that these have changed."""
+    received, path = _received(spark, root), new_folder(spark, "detalle_mes")
+    release.refresh_months(received.where(F.col("received_at") < since), path)
+    return release.refresh_months(received.where(F.col("received_at") >= since), path)
+
+
+# Deliveries and events -----------------------------------------------------------------------
+
+
+def incident_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.version_history(_received(spark, root))
+
+
+def reporting_delay_triangle(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.reporting_delay_triangle(_received(spark, root))
+
+
+def calls_waiting_peak(spark: SparkSession, root: str) -> DataFrame:
+    return events.waiting_peaks(upsert_incident_detail(spark, root))
+
+
+def multi_call_events(spark: SparkSession, root: str) -> DataFrame:
+    return events.multi_call_events(upsert_incident_detail(spark, root))
+
+
+def category_correction_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.correction_suggestions(saved(agg.category_value_counts(incidents(spark, root))))
+
+
+# Models --------------------------------------------------------------------------------------
+
+
+def priority_classifier(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
+    """Priorities predicted for the rows received from ``since`` on, learned from the earlier ones."""
+    received = saved(_received(spark, root))
+    return models.predict_priority(received.where(F.col("received_at") < since), received.where(F.col("received_at") >= since))
+
+
+def locality_hour_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.hour_profile_clusters(incidents(spark, root))

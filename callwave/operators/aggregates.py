@@ -3,6 +3,8 @@
 Each is one ``groupBy`` with partial (map-side) aggregation, so a hot key such as the busiest
 locality is pre-counted inside every task before the shuffle and never lands whole on one task.
 Null keys form their own group and no zero rows are emitted.
+
+The five dashboard counts can also be made ``within`` further keys.
 """
 
 from __future__ import annotations
@@ -21,29 +23,29 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "TOTAL") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def daily_counts(incidents: DataFrame) -> DataFrame:
+def daily_counts(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows per calendar date (the dashboard's daily series)."""
-    return count_by(incidents, ["FECHA"])
+    return count_by(incidents, [*within, "FECHA"])
 
 
-def weekday_hour_counts(incidents: DataFrame) -> DataFrame:
+def weekday_hour_counts(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows per Spanish weekday and hour (the dashboard heat map)."""
-    return count_by(incidents, ["DIA_SEMANA", "HORA"])
+    return count_by(incidents, [*within, "DIA_SEMANA", "HORA"])
 
 
-def locality_counts(incidents: DataFrame) -> DataFrame:
+def locality_counts(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows per recoded locality name."""
-    return count_by(incidents, ["LOCALIDAD"])
+    return count_by(incidents, [*within, "LOCALIDAD"])
 
 
-def type_counts(incidents: DataFrame) -> DataFrame:
+def type_counts(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows per incident type."""
-    return count_by(incidents, ["TIPO_INCIDENTE"])
+    return count_by(incidents, [*within, "TIPO_INCIDENTE"])
 
 
-def priority_type_counts(incidents: DataFrame) -> DataFrame:
+def priority_type_counts(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows per priority and type: the leaves of the dashboard sunburst."""
-    return count_by(incidents, ["PRIORIDAD_FINAL", "TIPO_INCIDENTE"])
+    return count_by(incidents, [*within, "PRIORIDAD_FINAL", "TIPO_INCIDENTE"])
 
 
 def hourly_counts(incidents: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,3 +38,19 @@ def write_partitioned(
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet folder with a declared schema, columns in the schema's order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_back`, but a folder that doesn't exist yet is an empty table."""
+    try:
+        return read_back(spark, path, schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> str:
+    """Write ``df`` like :func:`write_partitioned`, replacing only the partitions that it holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    return path
