@@ -25,12 +25,14 @@ def write_partitioned(
 ) -> str:
     """Write ``df`` in ``key=value`` folders of ``partition_cols`` under a save mode; return the path.
 
-    ``cluster`` first gathers each key's rows into one task, which gives one file per key: right
-    for small count tables, wrong for a large detail table, whose busiest key would land whole on
-    one task. Without it each task writes its own file per key it holds (the writer sorts locally).
+    ``cluster`` gathers each key's rows into one task, which gives one file per key: right for count
+    tables. Their rows are few but their folders many, so the number of tasks is fixed; Spark would
+    otherwise merge them into one that makes all folders. Without ``cluster`` keys are gathered too,
+    but a busy key is split into files of the advisory partition size: right for large tables.
     """
     cols = list(partition_cols)
-    data = df.repartition(*cols) if cluster else df
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = df.repartition(tasks, *cols) if cluster else df.hint("rebalance", *cols)
     data.write.mode(mode).partitionBy(*cols).parquet(path)
     return path
 

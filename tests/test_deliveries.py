@@ -14,19 +14,9 @@ from callwave.operators import corrections, deliveries, events, models
 from callwave.plans import publish, release
 from callwave.sources.parquet import read_back
 from callwave.workspace import new_folder
+from incident_rows import incidents
 
 DAY = dt.datetime(2023, 12, 30)
-TYPES = {f.name: f.dataType.simpleString() for f in rules.standard_schema()}
-
-
-def incidents(spark, rows: list[dict]):
-    """Standardised rows with ``received_at``; columns not named are null."""
-    types = {"file_id": "bigint", "row_no": "bigint", "received_at": "timestamp_ntz", **TYPES}
-    for n, r in enumerate(rows):
-        r.setdefault("row_no", n)
-        if r.get("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"):
-            r["FECHA"] = r["FECHA_INICIO_DESPLAZAMIENTO_MOVIL"].date()
-    return spark.createDataFrame([tuple(r.get(c) for c in types) for r in rows], ", ".join(f"{c} {t}" for c, t in types.items()))
 
 
 def at(minutes: float) -> dt.datetime:
