@@ -1,9 +1,10 @@
 """Quality rules for documents: basic counts, then compression bands.
 
-Prose compresses within a narrow band that rises slowly with its length. Text that a compressor
-shrinks much more repeats itself; text that it hardly shrinks is random characters or encoded data.
-The bands hold for the whole document and for chunks of fixed size, which show a bad stretch inside
-a document that looks right on the whole.
+Prose compresses within a band that rises with its length. Text that a compressor shrinks much more
+repeats itself; text that it hardly shrinks is random characters or encoded data. The bands hold for
+the whole document and for chunks of fixed size, which show a bad stretch inside a document that
+looks right on the whole. Symbols and table marks between words compress like prose, so they are
+counted instead.
 """
 
 from __future__ import annotations
@@ -25,32 +26,37 @@ from callwave.llm.words import slices
 from callwave.sources.tables import read_table
 
 _SYMBOLS = "#*$%&|<>"
+#: The longer a natural text, the more of its short word sequences occur again: for each doubling over
+#: so many words, the limit of repeated words rises by so many percentage points.
+_LONG_TEXT, _MORE_REPEATS = 20_000, 12
 
 
 @dataclass(frozen=True)
 class Bands:
     """Limits of the compression ratio (bytes before to bytes after) for zstandard's ``level``.
 
-    Prose of 512 bytes compresses by about ``usual``; each doubling adds ``rise``, and less and less
-    so by ``bend``, up to ``longest`` doublings. A text leaves the band if its ratio is ``below``
-    under that or ``above`` over it. A document is rejected if it leaves the band as a whole, or if more than ``bad_share`` of its
-    full chunks of ``chunk`` bytes do.
+    A text of 512 bytes leaves the band if its ratio is under ``least`` or over ``most``. Each doubling
+    adds ``rise`` to the lower limit, less and less so by ``bend`` and for ``longest`` doublings at
+    most, and ``most_rise`` to the upper one, without end: the longer a natural text, the more of it
+    was said before. Scripts with two or three bytes a letter, manuals and licences reach four fifths
+    of the upper limit and more; looped text lies far above it. A document is rejected if it leaves
+    the band as a whole, or if more than ``bad_share`` of its full chunks of ``chunk`` bytes do.
     """
 
     level: int = 3
-    usual: float = 1.63
+    least: float = 1.13
     rise: float = 0.22
     bend: float = 0.016
     longest: float = 6.5
-    below: float = 0.5
-    above: float = 0.22
+    most: float = 3.0
+    most_rise: float = 0.25
     chunk: int = 2048
     bad_share: float = 0.25
 
     def leaves(self, size: int, ratio: float) -> bool:
-        doublings = min(math.log2(max(size, 1) / 512), self.longest)
-        usual = self.usual + self.rise * doublings - self.bend * doublings**2
-        return not usual - self.below <= ratio <= usual + self.above
+        doublings = math.log2(max(size, 1) / 512)
+        low = min(doublings, self.longest)
+        return not self.least + self.rise * low - self.bend * low**2 <= ratio <= self.most + self.most_rise * doublings
 
 
 def _repeated_lines(text: str) -> int:
@@ -60,15 +66,17 @@ def _repeated_lines(text: str) -> int:
 
 def judge_quality(
     docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text",
-    min_words: int = 50, max_repeat_percent: int = 50, bands: Bands = Bands(),
+    min_words: int = 50, max_repeat_percent: int = 50, max_symbol_percent: int = 7, bands: Bands = Bands(),
 ) -> DataFrame:
     """Judge every whole text; one row for each input row.
 
     Returns the columns named in ``keep`` and: ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in three-word sequences that the text has more than once),
-    ``base_failed`` (too few words, or too many repeated), ``ratio``, ``bad_chunks`` (the share of
-    chunks outside their band) and ``kept``. A null or empty text has no words and fails. Kept
+    ``base_failed`` (too few words, or more than ``max_repeat_percent`` repeated; very long texts may
+    repeat more), ``ratio``, ``bad_chunks`` (the share of
+    chunks outside their band) and ``kept``. Texts with more than ``max_symbol_percent`` symbols for
+    100 characters in words aren't kept either. A null or empty text has no words and fails. Kept
     columns may be null; repeated rows are judged alike; other columns are ignored.
     """
     text = F.col(text_col).cast("string").alias("text")
@@ -80,7 +88,8 @@ def judge_quality(
         press = zstandard.ZstdCompressor(level=bands.level)
         for batch in slices(batches):
             c = text_counts(batch["text"])
-            failed = (c.n_words < min_words) | (100 * c.n_repeat_words > max_repeat_percent * c.n_words)
+            repeat_percent = max_repeat_percent + _MORE_REPEATS * np.log2(np.maximum(c.n_words / _LONG_TEXT, 1))
+            failed = (c.n_words < min_words) | (100 * c.n_repeat_words > repeat_percent * c.n_words)
             lines, ratios, bad = [], [], []
             for cell in batch["text"]:
                 text = cell.as_py() or ""
@@ -90,8 +99,9 @@ def judge_quality(
                 chunks = [bands.leaves(bands.chunk, bands.chunk / len(press.compress(data[i : i + bands.chunk]))) for i in range(0, len(data) - bands.chunk + 1, bands.chunk)]
                 bad.append(sum(chunks) / max(1, len(chunks)))
             outside = [bands.leaves(n, r) for n, r in zip(c.bytes_.sum(1), ratios, strict=True)]
-            kept = ~failed & ~np.array(outside, bool) & (np.array(bad) <= bands.bad_share)
-            values = c.n_words, c.word_chars, c.of(_SYMBOLS), pa.array(lines, pa.int64()), c.n_repeat_words
+            symbols = c.of(_SYMBOLS)
+            kept = ~failed & (100 * symbols <= max_symbol_percent * c.word_chars) & ~np.array(outside, bool) & (np.array(bad) <= bands.bad_share)
+            values = c.n_words, c.word_chars, symbols, pa.array(lines, pa.int64()), c.n_repeat_words
             yield pa.RecordBatch.from_pydict(
                 {"row": batch["row"]} | {name: batch[name] for name in passed} | dict(zip(counts, values, strict=True))
                 | {"base_failed": failed, "ratio": pa.array(ratios, pa.float64()), "bad_chunks": pa.array(bad, pa.float64()), "kept": kept}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,37 @@ def test_compression_bands(spark):
     assert {tuple(r) for r in judge_quality(rows).select("doc_id", "base_failed", "kept").collect()} == {(1, False, False), (2, False, False)}
 
 
+#: From the Universal Declaration of Human Rights.
+RIGHTS = {
+    "es": """Todos los seres humanos nacen libres e iguales en dignidad y derechos y, dotados como están de razón y conciencia, deben
+comportarse fraternalmente los unos con los otros. Todo individuo tiene derecho a la vida, a la libertad y a la seguridad de su persona.
+Nadie estará sometido a esclavitud ni a servidumbre; la esclavitud y la trata de esclavos están prohibidas en todas sus formas.""",
+    "ru": """Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать
+в отношении друг друга в духе братства. Каждый человек имеет право на жизнь, на свободу и на личную неприкосновенность. Никто не должен
+содержаться в рабстве или в подневольном состоянии; рабство и работорговля запрещаются во всех их видах.""",
+    "hi": """सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और अन्तरात्मा की देन प्राप्त है और
+परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। प्रत्येक व्यक्ति को जीवन, स्वाधीनता और वैयक्तिक सुरक्षा का अधिकार है। कोई भी गुलामी या दासता की
+हालत में न रखा जाएगा, गुलामी-प्रथा और गुलामों का व्यापार अपने सभी रूपों में निषिद्ध होगा।""",
+}
+
+
+def test_natural_text_stays_and_looped_text_goes(spark):
+    manual = "\n".join(text for _, text in sorted(topics.items()))  # the language reference that comes with Python
+    assert len(manual) > 400_000
+    natural = [*RIGHTS.values(), *(manual[:n] for n in (5_000, 20_000, 50_000, 200_000)), manual]
+    looped = [" ".join(f"{i} the item" for i in range(n)) for n in (200, 5_000, 100_000)]
+    rows = spark.createDataFrame([*((f"natural {i}", t) for i, t in enumerate(natural)), *((f"looped {i}", t) for i, t in enumerate(looped))], "doc_id string, text string")
+    found = judge_quality(rows).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {f"natural {i}" for i in range(len(natural))}
+
+
+def test_symbols_between_words(spark):
+    words = RIGHTS["es"].split()
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " | ".join(words)), (3, "### ".join(words))], "doc_id int, text string")
+    assert {r.doc_id for r in judge_quality(rows).collect() if r.kept} == {1}
+
+
 def test_labelled_documents_keep_their_good_texts(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
