@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,23 @@ _ASIDE_WORDS = {
     "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Before one of those words they make the name of a layout, as in ``no-sidebar``.
+_LAYOUT_WORDS = {"no", "has", "have", "with", "without", "hide", "show"}
+#: Elements whose start ends an open paragraph.
+_ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
+#: Tags inside a table cell end nothing outside of it, except for the table's own.
+_CELLS = {"table", "td", "th", "caption"}
+_TABLE = _CELLS | {"thead", "tbody", "tfoot", "tr"}
+#: Elements that end at the start of the next one: which ones that start ends, and the elements it doesn't reach out of.
+_SIBLINGS: dict[str, tuple[Collection[str], Collection[str]]] = {
+    "li": ({"li"}, {"ul", "ol", "menu"} | _CELLS), "dt": ({"dt", "dd"}, {"dl"} | _CELLS), "dd": ({"dt", "dd"}, {"dl"} | _CELLS),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}),
+    "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
+}
+_IN_HEAD = {"base", "link", "meta"}
 
 
 class Line(NamedTuple):
@@ -51,7 +69,51 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    return any(w in _ASIDE_WORDS for names in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(names).lower()))
+    for name in " ".join("".join(names) for names in _NAMES.findall(attributes)).lower().split():
+        words = re.split(r"[^a-z]+", name)
+        if any(w in _ASIDE_WORDS and before not in _LAYOUT_WORDS for before, w in zip(["", *words], words)):
+            return True
+    return False
+
+
+class _Open:
+    """The open elements, outermost first. End tags may be left out where HTML allows it."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+
+    @property
+    def in_article(self) -> bool:
+        return self.count["article"] + self.count["main"] > 0
+
+    def _leave(self, names: Collection[str], within: Collection[str]) -> None:
+        """End the innermost element of these names and all in it, unless it lies outside one of ``within``."""
+        if not any(self.count[n] for n in names):
+            return
+        for i in range(len(self.names) - 1, -1, -1):
+            if self.names[i] in names:
+                self.count.subtract(self.names[i:])
+                del self.names[i:]
+                return
+            if self.names[i] in within:
+                return
+
+    def before(self, name: str) -> None:
+        """End what the start of such an element ends."""
+        if name not in _IN_HEAD:
+            self._leave({"head"}, ())
+        if name in _SIBLINGS:
+            self._leave(*_SIBLINGS[name])
+        if name in _ENDS_PARAGRAPH:
+            self._leave({"p"}, _CELLS)
+
+    def start(self, name: str) -> None:
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, name: str) -> None:
+        self._leave({name}, {"table"} if name in _TABLE else _CELLS)
 
 
 def _length(text: str) -> int:
@@ -64,19 +126,21 @@ def page_lines(page: str) -> list[Line]:
     element. Outside those, links have no length and what stands aside gives an empty line."""
     lines: list[Line] = []
     parts: list[str] = []
-    at, linked, in_link, article, skipped, depth = 0, 0, False, 0, "", 0
+    at, linked, in_link = 0, 0, False
+    opened = _Open()
+    skipped: int | None = None  # how many elements are open around the one that stands aside
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, _length(text) if article else max(0, _length(text) - linked), article > 0))
+            lines.append(Line(text, _length(text) if opened.in_article else max(0, _length(text) - linked), opened.in_article))
         parts.clear()
         linked = 0
 
     while at < len(page):
         tag = _TAG.search(page, at)
-        if not skipped:
+        if skipped is None:
             piece = page[at : tag.start() if tag else len(page)]
             parts.append(piece)
             linked += _length(html.unescape(piece)) if in_link else 0
@@ -89,25 +153,29 @@ def page_lines(page: str) -> list[Line]:
         if name in _RAW and not end:
             rest = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = rest.end() if rest else len(page)
-        elif skipped:
-            depth += (name == skipped) * (-1 if end else 1)
-            if not depth:
-                skipped = ""
-        elif not end and name not in _VOID and _is_aside(name, attributes, article > 0):
-            close()
-            if not article:
-                lines.append(Line("", 0, False))
-            skipped, depth = name, 1
-        else:
+            continue
+        if skipped is None:
             if name == "a":
                 in_link = not end
-            if name not in _INLINE:
-                if name == "br":
-                    parts.append(" ")
-                else:
-                    close()
-            if name in ("article", "main"):
-                article = max(0, article + (-1 if end else 1))
+            if name == "br":
+                parts.append(" ")
+            elif name not in _INLINE:
+                close()
+        if end:
+            opened.end(name)
+        else:
+            opened.before(name)
+        if skipped is not None and (len(opened.names) <= skipped or name == "main" and not end):  # the main text never stands aside
+            skipped = None
+        if end or name in _VOID or name == "svg" and attributes.endswith("/"):
+            continue
+        if skipped is None and _is_aside(name, attributes, opened.in_article):
+            close()
+            if not opened.in_article:
+                lines.append(Line("", 0, False))
+            skipped = len(opened.names)
+        if skipped is not None or name not in _INLINE:
+            opened.start(name)
     close()
     return lines
 

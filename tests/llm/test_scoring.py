@@ -117,6 +117,18 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<p class=notice>Buy!<p>The text.", "<div><p class=notice>Buy!</div>The text.", "<p class=ad>Buy!<h1>The text.</h1>",
+    "<ul><li class='ad'>Buy!<ul><li>Now!</ul><li>The text.</ul>", "<ul><li class='ad'>Buy!</ul><p>The text.", "<dl><dt class=ad>Buy!<dd>The text.</dl>",
+    "<table><tr class=ad><td>Buy!<table><tr><td>Now!</table><tr><td>The text.</table>", "<table><tr><td class=ad>Buy!<td>The text.</table>",
+    "<div class='site no-sidebar'><div class=sidebar>Buy!</div>The text.</div>", "<div class='layout--has-sidebar'>The text.</div>",
+    "<div class='sidebar-right'><nav>Buy!</nav><main>The text.</main></div>", "<head><title>T</title><meta name=a><p>The text.",
+    "<div class=ad><div>Buy!</div>Now!</div><span class=ad><span>Buy!</span> Now!</span>The text.",
+])
+def test_what_stands_aside_ends(page):
+    assert main_text(page) == "The text."
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, None, "<p>añ"), (1, None, "<p>añ"), (2, "u", None)], "page_id int, url string, html string")
     assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == [(1, None, "añ", 2), (1, None, "añ", 2), (2, "u", "", 0)]
