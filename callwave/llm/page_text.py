@@ -1,10 +1,10 @@
 """The main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped so that every block element becomes a line. The lengths of the lines, without
-their links, are summed over a sliding window. Text begins where this sum surges and ends where it
-dives to nothing again; the stretch with the most text is the article, or every stretch in elements
-that are marked as an article. Elements that by their name
-or class hold menus, adverts, forms, comments and the like count as lines without text.
+their links, are summed over a sliding window. A stretch of text begins where this sum surges and
+ends where it dives to nothing again; every stretch that is dense enough belongs to the page's text.
+Being marked as an article adds weight to a line. Elements that by their name or class hold menus,
+adverts, forms, comments and the like count as lines without text.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,10 @@ _SIBLINGS: dict[str, tuple[Collection[str], Collection[str]]] = {
 _IN_HEAD = {"base", "link", "meta"}
 
 
+#: A stretch is dense if its fullest window has so many characters, about a sentence.
+_DENSE = 50
+
+
 class Line(NamedTuple):
     text: str
     weight: int
@@ -122,8 +127,9 @@ def _length(text: str) -> int:
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's blocks in order: text, its length, and whether it lies in an ``article`` or ``main``
-    element. Outside those, links have no length and what stands aside gives an empty line."""
+    """The page's blocks in order: text, its weight, and whether it lies in an ``article`` or ``main``
+    element. The weight is the length without links; inside those elements links count, and the weight
+    of a dense stretch is added. Outside them, what stands aside gives an empty line."""
     lines: list[Line] = []
     parts: list[str] = []
     at, linked, in_link = 0, 0, False
@@ -134,7 +140,8 @@ def page_lines(page: str) -> list[Line]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, _length(text) if opened.in_article else max(0, _length(text) - linked), opened.in_article))
+            inside = opened.in_article
+            lines.append(Line(text, _length(text) + _DENSE if inside else max(0, _length(text) - linked), inside))
         parts.clear()
         linked = 0
 
@@ -180,18 +187,28 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, int, int]]:
+    """Where text begins and ends, and the weight of its fullest window. The border of an article ends a stretch."""
+    start = 0
+    for _, run in groupby(lines, lambda x: x.inside):
+        weights = np.array([x.weight for x in run] + [0] * window)
+        sums = np.convolve(weights, np.ones(window, int))[window - 1 :][: len(weights)]  # of a line and those after it
+        on = np.concatenate([[False], sums > 0, [False]])
+        surges, dives = np.flatnonzero(on[1:] & ~on[:-1]), np.flatnonzero(~on[1:] & on[:-1])
+        for a, b in zip(surges.tolist(), dives.tolist(), strict=True):
+            yield start + a, start + b, int(sums[a:b].max())
+        start += len(weights) - window
+
+
 def main_text(page: str | None, window: int = 3) -> str:
-    """The article's blocks joined by one space; empty if the page is null or has no text."""
+    """The blocks of all dense stretches joined by one space; empty if the page is null or has no text.
+
+    On a page with hardly any text, a stretch is dense if it has half as much as the densest one.
+    """
     lines = page_lines(page or "")
-    marked = any(x.inside and x.text for x in lines)
-    weights = np.array([x.weight if x.inside or not marked else 0 for x in lines] + [0] * window)
-    sums = np.convolve(weights, np.ones(window, int))[window - 1 :][: len(weights)]  # of a line and those after it
-    on = np.concatenate([[False], sums > 0, [False]])
-    surges, dives = np.flatnonzero(on[1:] & ~on[:-1]), np.flatnonzero(~on[1:] & on[:-1])
-    stretches = list(zip(surges.tolist(), dives.tolist(), strict=True))
-    if stretches and not marked:
-        stretches = [max(stretches, key=lambda s: weights[s[0] : s[1]].sum())]
-    return " ".join(lines[i].text for a, b in stretches for i in range(a, b) if weights[i])
+    stretches = [*_stretches(lines, window)]
+    dense = min(_DENSE, max((weight for *_, weight in stretches), default=0) / 2)
+    return " ".join(lines[i].text for a, b, weight in stretches if weight >= dense for i in range(a, b) if lines[i].weight)
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

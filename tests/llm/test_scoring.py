@@ -129,6 +129,18 @@ def test_what_stands_aside_ends(page):
     assert main_text(page) == "The text."
 
 
+def test_body_outside_of_teaser_articles():
+    body = [f"Paragraph {i} of the text is long enough to be told from a teaser or a menu." for i in range(9)]
+    teasers = "".join(f"<article><h3><a href=/{i}>Teaser {i}</a></h3></article>" for i in range(3))
+    found = main_text(f"<div>{''.join(f'<p>{x}</p>' for x in body)}</div><div>{teasers}</div>")
+    assert found.startswith(" ".join(body))
+
+
+def test_short_text_outside_of_the_article():
+    article = "The article has a text that is long enough to be told from what stands around it."
+    assert main_text(f"<div>Welcome!</div><article><p>{article}</p><p>The end.</p></article><div>All rights reserved.</div>") == f"{article} The end."
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, None, "<p>añ"), (1, None, "<p>añ"), (2, "u", None)], "page_id int, url string, html string")
     assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == [(1, None, "añ", 2), (1, None, "añ", 2), (2, "u", "", 0)]
