@@ -56,6 +56,8 @@ _SIBLINGS: dict[str, tuple[Collection[str], Collection[str]]] = {
     "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}),
     "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
 }
+#: Elements that hold one block of text, or a list or quotation within a text.
+_BLOCKS = {"html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "figcaption"}
 _IN_HEAD = {"base", "link", "meta"}
 
 
@@ -67,6 +69,7 @@ class Line(NamedTuple):
     text: str
     weight: int
     inside: bool
+    box: int
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -86,12 +89,18 @@ class _Open:
 
     def __init__(self) -> None:
         self.names: list[str] = []
+        self.boxes: list[int] = []
+        self.started = 0
         self.count: Counter[str] = Counter()
 
     @property
     def in_article(self) -> bool:
         return self.count["article"] + self.count["main"] > 0
 
+    def box(self) -> int:
+        """The number of the innermost element that can hold several blocks; 0 is the page."""
+        return self.boxes[-1] if self.boxes else 0
+
     def _leave(self, names: Collection[str], within: Collection[str]) -> None:
         """End the innermost element of these names and all in it, unless it lies outside one of ``within``."""
         if not any(self.count[n] for n in names):
@@ -99,7 +108,7 @@ class _Open:
         for i in range(len(self.names) - 1, -1, -1):
             if self.names[i] in names:
                 self.count.subtract(self.names[i:])
-                del self.names[i:]
+                del self.names[i:], self.boxes[i:]
                 return
             if self.names[i] in within:
                 return
@@ -114,6 +123,8 @@ class _Open:
             self._leave({"p"}, _CELLS)
 
     def start(self, name: str) -> None:
+        self.started += 1
+        self.boxes.append(self.box() if name in _BLOCKS else self.started)
         self.names.append(name)
         self.count[name] += 1
 
@@ -127,9 +138,10 @@ def _length(text: str) -> int:
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's blocks in order: text, its weight, and whether it lies in an ``article`` or ``main``
-    element. The weight is the length without links; inside those elements links count, and the weight
-    of a dense stretch is added. Outside them, what stands aside gives an empty line."""
+    """The page's blocks in order: text, its weight, whether it lies in an ``article`` or ``main``
+    element, and the number of the element that holds the block. The weight is the length without links; inside those elements links count, and the weight
+    of a dense stretch is added. Outside them, what stands aside gives an empty line, several in a row
+    only one."""
     lines: list[Line] = []
     parts: list[str] = []
     at, linked, in_link = 0, 0, False
@@ -141,7 +153,7 @@ def page_lines(page: str) -> list[Line]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             inside = opened.in_article
-            lines.append(Line(text, _length(text) + _DENSE if inside else max(0, _length(text) - linked), inside))
+            lines.append(Line(text, _length(text) + _DENSE if inside else max(0, _length(text) - linked), inside, opened.box()))
         parts.clear()
         linked = 0
 
@@ -178,8 +190,8 @@ def page_lines(page: str) -> list[Line]:
             continue
         if skipped is None and _is_aside(name, attributes, opened.in_article):
             close()
-            if not opened.in_article:
-                lines.append(Line("", 0, False))
+            if not opened.in_article and lines and lines[-1].text:
+                lines.append(Line("", 0, False, 0))
             skipped = len(opened.names)
         if skipped is not None or name not in _INLINE:
             opened.start(name)
@@ -203,12 +215,29 @@ def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, int, int]]
 def main_text(page: str | None, window: int = 3) -> str:
     """The blocks of all dense stretches joined by one space; empty if the page is null or has no text.
 
-    On a page with hardly any text, a stretch is dense if it has half as much as the densest one.
+    An element that holds dense text gives all from its first text to its last, with short parts and
+    blocks of links alone. On a page with hardly any text, a stretch is dense if it has half as much as
+    the densest one.
     """
     lines = page_lines(page or "")
     stretches = [*_stretches(lines, window)]
     dense = min(_DENSE, max((weight for *_, weight in stretches), default=0) / 2)
-    return " ".join(lines[i].text for a, b, weight in stretches if weight >= dense for i in range(a, b) if lines[i].weight)
+    spans, held = [], Counter[int]()
+    for a, b, weight in stretches:
+        if weight >= dense:
+            texts = [i for i in range(a, b) if lines[i].weight]
+            spans.append((texts[0], texts[-1]))  # the window sees text before it begins
+            for i in texts:
+                held[lines[i].box] += lines[i].weight
+    ends: dict[int, tuple[int, int]] = {}
+    for i, line in enumerate(lines):
+        if line.weight and held[line.box] >= dense:
+            ends[line.box] = ends.get(line.box, (i, i))[0], i
+    depth = np.zeros(len(lines) + 1, int)
+    for first, last in [*spans, *ends.values()]:
+        depth[first] += 1
+        depth[last + 1] -= 1
+    return " ".join(line.text for line, kept in zip(lines, depth.cumsum()) if kept and line.text)
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

@@ -141,6 +141,16 @@ def test_short_text_outside_of_the_article():
     assert main_text(f"<div>Welcome!</div><article><p>{article}</p><p>The end.</p></article><div>All rights reserved.</div>") == f"{article} The end."
 
 
+@pytest.mark.parametrize(("between", "kept"), [
+    ("<div class=ad>Buy!</div>" * 4, ""), ("<ul>" + "<li><a href=/>More on this</a>" * 4 + "</ul>", " More on this" * 4), ("<p><a href=/>A source</a>", " A source"),
+])
+def test_interrupted_text(between, kept):
+    first, last = "The first part of the text is longer than the other. " * 9, "The last part is short."
+    menu = "<ul>" + "<li><a href=/>Menu</a>" * 5 + "</ul>"
+    page = f"<body><div>{menu}</div><div><p>{first}</p>{between}<p>{last}</p></div><div>{menu}</div></body>"
+    assert main_text(page) == f"{first.strip()}{kept} {last}"
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, None, "<p>añ"), (1, None, "<p>añ"), (2, "u", None)], "page_id int, url string, html string")
     assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == [(1, None, "añ", 2), (1, None, "añ", 2), (2, "u", "", 0)]
