@@ -52,17 +52,16 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: a row for each time that a document is taken, with its ``slot`` and ``turn``.
 
-    The last document of a source may be cut at the source's target; ``text`` then has the words
-    taken. Documents without words are left out. Repeated rows are one document with more turns.
+    Documents are taken whole. The one that reaches its source's target is taken if that comes nearer to
+    the target than leaving it out. Documents without words are left out. Repeated rows are one document
+    with more turns.
     """
     keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
     planned, pieces = mix_sources(keyed, keep=["_key"])
     taken = pieces.groupBy("key", "turn").agg(F.min("slot").alias("slot"), F.sum("n_words").alias("n_words"))
-    turns = planned.select("_key", "key", "size").join(taken, "key").drop("key")
-    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
-    text = F.when(F.col("n_words") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.col("n_words").cast("int")), " ")).otherwise(F.col("text"))
-    mixed = keyed.dropDuplicates(["_key"]).join(turns, "_key").withColumn("text", text)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns, "slot", "turn")
+    turns = planned.select("_key", "key", "size").join(taken, "key").where("2 * n_words >= size")
+    mixed = keyed.dropDuplicates(["_key"]).join(turns.select("_key", "slot", "turn"), "_key")
+    return mixed.select(*docs.columns, "slot", "turn")
 
 
 STAGES = [
