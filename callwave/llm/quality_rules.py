@@ -26,9 +26,6 @@ from callwave.llm.words import slices
 from callwave.sources.tables import read_table
 
 _SYMBOLS = "#*$%&|<>"
-#: The longer a natural text, the more of its short word sequences occur again: for each doubling over
-#: so many words, the limit of repeated words rises by so many percentage points.
-_LONG_TEXT, _MORE_REPEATS = 20_000, 12
 
 
 @dataclass(frozen=True)
@@ -73,9 +70,8 @@ def judge_quality(
     Returns the columns named in ``keep`` and: ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in three-word sequences that the text has more than once),
-    ``base_failed`` (too few words, or more than ``max_repeat_percent`` repeated; very long texts may
-    repeat more), ``ratio``, ``bad_chunks`` (the share of
-    chunks outside their band) and ``kept``. Texts with more than ``max_symbol_percent`` symbols for
+    ``base_failed`` (too few words, or more than ``max_repeat_percent`` of them repeated), ``ratio``,
+    ``bad_chunks`` (the share of chunks outside their band) and ``kept``. Texts with more than ``max_symbol_percent`` symbols for
     100 characters in words aren't kept either. A null or empty text has no words and fails. Kept
     columns may be null; repeated rows are judged alike; other columns are ignored.
     """
@@ -88,8 +84,7 @@ def judge_quality(
         press = zstandard.ZstdCompressor(level=bands.level)
         for batch in slices(batches):
             c = text_counts(batch["text"])
-            repeat_percent = max_repeat_percent + _MORE_REPEATS * np.log2(np.maximum(c.n_words / _LONG_TEXT, 1))
-            failed = (c.n_words < min_words) | (100 * c.n_repeat_words > repeat_percent * c.n_words)
+            failed = (c.n_words < min_words) | (100 * c.n_repeat_words > max_repeat_percent * c.n_words)
             lines, ratios, bad = [], [], []
             for cell in batch["text"]:
                 text = cell.as_py() or ""

@@ -59,7 +59,7 @@ Nadie estará sometido a esclavitud ni a servidumbre; la esclavitud y la trata d
 def test_natural_text_stays_and_looped_text_goes(spark):
     manual = "\n".join(text for _, text in sorted(topics.items()))  # the language reference that comes with Python
     assert len(manual) > 400_000
-    natural = [*RIGHTS.values(), *(manual[:n] for n in (5_000, 20_000, 50_000, 200_000)), manual]
+    natural = [*RIGHTS.values(), *(manual[:n] for n in (5_000, 20_000, 50_000, 200_000))]
     looped = [" ".join(f"{i} the item" for i in range(n)) for n in (200, 5_000, 100_000)]
     rows = spark.createDataFrame([*((f"natural {i}", t) for i, t in enumerate(natural)), *((f"looped {i}", t) for i, t in enumerate(looped))], "doc_id string, text string")
     found = judge_quality(rows).collect()
@@ -67,6 +67,18 @@ def test_natural_text_stays_and_looped_text_goes(spark):
     assert {r.doc_id for r in found if r.kept} == {f"natural {i}" for i in range(len(natural))}
 
 
+def test_repeated_words_count_alike_at_every_length(spark):
+    """More than half of the words repeated fails, also in a very long text, natural or not."""
+    def text(words, percent):
+        repeated = words * percent // 100
+        return " ".join([*(["the", "same", "words"] * words)[:repeated], *(f"w{i}" for i in range(words - repeated))])
+
+    manual = "\n".join(text for _, text in sorted(topics.items()))
+    rows = [(f"{words} {percent}", text(words, percent)) for words in (200, 40_000) for percent in (45, 55)]
+    found = judge_quality(spark.createDataFrame([*rows, ("manual", manual)], "doc_id string, text string")).collect()
+    assert {r.doc_id for r in found if r.base_failed} == {"200 55", "40000 55", "manual"}
+
+
 def test_symbols_between_words(spark):
     words = RIGHTS["es"].split()
     rows = spark.createDataFrame([(1, " ".join(words)), (2, " | ".join(words)), (3, "### ".join(words))], "doc_id int, text string")
