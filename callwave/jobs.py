@@ -29,6 +29,16 @@ def incidents(spark: SparkSession, root: str) -> DataFrame:
     return std.standardize_call_rows(read_table(spark, root, "call_rows"))
 
 
+def _counted(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """These columns of all incidents for counting: equal raw rows are cleaned once and carry their number."""
+    return std.standardize_distinct(read_table(spark, root, "call_rows"), columns)
+
+
+def _stored_counts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The numbers of incidents by these columns, stored once for jobs that read them several times."""
+    return saved(agg.count_by(_counted(spark, root, *columns), columns, std.COPIES))
+
+
 def _received(spark: SparkSession, root: str) -> DataFrame:
     """The standardised rows of all files whose arrival is known, with ``received_at``."""
     files = read_table(spark, root, "extract_files").select("file_id", "received_at")
@@ -131,55 +141,55 @@ def standardize_call_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.daily_counts(incidents(spark, root))
+    return agg.daily_counts(_counted(spark, root, "FECHA"))
 
 
 def weekday_hour_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.weekday_hour_counts(incidents(spark, root))
+    return agg.weekday_hour_counts(_counted(spark, root, "DIA_SEMANA", "HORA"))
 
 
 def locality_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.locality_counts(incidents(spark, root))
+    return agg.locality_counts(_counted(spark, root, "LOCALIDAD"))
 
 
 def type_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.type_counts(incidents(spark, root))
+    return agg.type_counts(_counted(spark, root, "TIPO_INCIDENTE"))
 
 
 def priority_type_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.priority_type_counts(incidents(spark, root))
+    return agg.priority_type_counts(_counted(spark, root, "PRIORIDAD_FINAL", "TIPO_INCIDENTE"))
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.hourly_counts(incidents(spark, root))
+    return agg.hourly_counts(_counted(spark, root, "FECHA", "HORA"))
 
 
 def monthly_locality_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.monthly_locality_counts(incidents(spark, root))
+    return agg.monthly_locality_counts(_counted(spark, root, "FECHA", "CODIGO_LOCALIDAD"))
 
 
 def priority_type_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return agg.priority_type_rollup(incidents(spark, root))
+    return agg.priority_type_rollup(_counted(spark, root, "PRIORIDAD_FINAL", "TIPO_INCIDENTE"))
 
 
 def category_value_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.category_value_counts(incidents(spark, root))
+    return agg.category_value_counts(_counted(spark, root, *rules.RECODED_COLUMNS))
 
 
 def age_band_gender_counts(spark: SparkSession, root: str) -> DataFrame:
-    return agg.age_band_gender_counts(incidents(spark, root))
+    return agg.age_band_gender_counts(_counted(spark, root, "EDAD", "UNIDAD", "GENERO"))
 
 
 def locality_priority_share(spark: SparkSession, root: str) -> DataFrame:
-    return agg.locality_priority_share(incidents(spark, root))
+    return agg.locality_priority_share(_counted(spark, root, "CODIGO_LOCALIDAD", "PRIORIDAD_FINAL"))
 
 
 def distinct_incidents_per_locality(spark: SparkSession, root: str) -> DataFrame:
-    return agg.distinct_incidents_per_locality(incidents(spark, root))
+    return agg.distinct_incidents_per_locality(_counted(spark, root, "CODIGO_LOCALIDAD", "NUMERO_INCIDENTE"))
 
 
 def approx_distinct_incidents_daily(spark: SparkSession, root: str) -> DataFrame:
-    return agg.approx_distinct_incidents_daily(incidents(spark, root))
+    return agg.approx_distinct_incidents_daily(_counted(spark, root, "FECHA", "NUMERO_INCIDENTE"))
 
 
 def age_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -187,19 +197,19 @@ def age_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekday_hour_share_by_locality(spark: SparkSession, root: str) -> DataFrame:
-    return agg.weekday_hour_share_by_locality(incidents(spark, root))
+    return agg.weekday_hour_share_by_locality(_counted(spark, root, "CODIGO_LOCALIDAD", "FECHA_INICIO_DESPLAZAMIENTO_MOVIL", "DIA_SEMANA", "HORA"))
 
 
 def incident_type_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return agg.incident_type_monthly_trend(incidents(spark, root))
+    return agg.incident_type_monthly_trend(_counted(spark, root, "FECHA", "TIPO_INCIDENTE"))
 
 
 def top_types_per_locality(spark: SparkSession, root: str) -> DataFrame:
-    return agg.top_types_per_locality(incidents(spark, root))
+    return agg.top_types_per_locality(_counted(spark, root, "CODIGO_LOCALIDAD", "TIPO_INCIDENTE"))
 
 
 def locality_code_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return agg.locality_code_name_mismatch(incidents(spark, root)).select(
+    return agg.locality_code_name_mismatch(_counted(spark, root, "CODIGO_LOCALIDAD", "LOCALIDAD")).select(
         "CODIGO_LOCALIDAD", "LOCALIDAD", "EXPECTED", "TOTAL"
     )
 
@@ -208,19 +218,19 @@ def locality_code_name_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_counts_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
-    return series.daily_counts_rolling_7d(incidents(spark, root))
+    return series.daily_counts_rolling_7d(_stored_counts(spark, root, "FECHA"))
 
 
 def daily_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return series.daily_count_anomalies(incidents(spark, root))
+    return series.daily_count_anomalies(_stored_counts(spark, root, "FECHA", "CODIGO_LOCALIDAD"))
 
 
 def monthly_yoy_change(spark: SparkSession, root: str) -> DataFrame:
-    return series.monthly_yoy_change(agg.monthly_locality_counts(incidents(spark, root)))
+    return series.monthly_yoy_change(agg.monthly_locality_counts(_stored_counts(spark, root, "FECHA", "CODIGO_LOCALIDAD")))
 
 
 def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return series.seasonal_mean_forecast(series.daily_series_by_code(incidents(spark, root)))
+    return series.seasonal_mean_forecast(series.daily_series_by_code(_stored_counts(spark, root, "FECHA", "CODIGO_LOCALIDAD")))
 
 
 # Data quality --------------------------------------------------------------------------------
@@ -339,7 +349,7 @@ def detail_by_month_write(spark: SparkSession, root: str) -> DataFrame:
 
 def partitioned_counts_write(spark: SparkSession, root: str) -> DataFrame:
     """Priority-type counts written by key over an earlier, different write, then read back."""
-    counts = agg.priority_type_counts(incidents(spark, root))
+    counts = agg.priority_type_counts(_counted(spark, root, "PRIORIDAD_FINAL", "TIPO_INCIDENTE"))
     path = new_folder(spark, "conteos")
     earlier = counts.select(
         F.concat(F.coalesce("PRIORIDAD_FINAL", F.lit("")), F.lit(" (anterior)")).alias("PRIORIDAD_FINAL"),
@@ -410,7 +420,7 @@ def multi_call_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_correction_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    return corrections.correction_suggestions(saved(agg.category_value_counts(incidents(spark, root))))
+    return corrections.correction_suggestions(saved(agg.category_value_counts(_counted(spark, root, *rules.RECODED_COLUMNS))))
 
 
 # Models --------------------------------------------------------------------------------------

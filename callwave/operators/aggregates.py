@@ -4,6 +4,9 @@ Each is one ``groupBy`` with partial (map-side) aggregation, so a hot key such a
 locality is pre-counted inside every task before the shuffle and never lands whole on one task.
 Null keys form their own group and no zero rows are emitted.
 
+The input may hold each distinct row once with its number in the column ``_copies``, as
+``standardize_distinct`` makes it; such a row then counts as that many.
+
 The five dashboard counts can also be made ``within`` further keys.
 """
 
@@ -11,16 +14,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callwave import rules
 from callwave.functions.sqltext import map_literal
+from callwave.plans.standardize import COPIES
+
+
+def row_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """The number of rows, or of those that meet a condition, as an aggregate."""
+    if COPIES not in df.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    return F.sum(COPIES) if condition is None else F.sum(F.when(condition, F.col(COPIES)).otherwise(0))
+
+
+def with_copies(df: DataFrame) -> list[str]:
+    """The column of copies, if there is one, to be kept in a projection."""
+    return [c for c in df.columns if c == COPIES]
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "TOTAL") -> DataFrame:
     """Rows per key combination, nulls being values."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg(row_count(df).alias(name))
 
 
 def daily_counts(incidents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +77,7 @@ def month_start(col: str = "FECHA"):
 def monthly_locality_counts(incidents: DataFrame) -> DataFrame:
     """Rows per calendar month and locality code, dated rows only."""
     dated = incidents.where(F.col("FECHA").isNotNull()).select(
-        month_start().alias("MES"), "CODIGO_LOCALIDAD"
+        month_start().alias("MES"), "CODIGO_LOCALIDAD", *with_copies(incidents)
     )
     return count_by(dated, ["MES", "CODIGO_LOCALIDAD"])
 
@@ -70,7 +86,7 @@ def priority_type_rollup(incidents: DataFrame) -> DataFrame:
     """Sunburst counts with subtotals; LEVEL 0 leaves, 1 per priority, 2 the grand total."""
     return (
         incidents.rollup("PRIORIDAD_FINAL", "TIPO_INCIDENTE")
-        .agg(F.count(F.lit(1)).alias("TOTAL"), F.grouping_id().alias("_g"))
+        .agg(row_count(incidents).alias("TOTAL"), F.grouping_id().alias("_g"))
         .select(
             F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2).cast("int").alias("LEVEL"),
             "PRIORIDAD_FINAL",
@@ -85,7 +101,7 @@ def category_value_counts(incidents: DataFrame, columns: Sequence[str] = tuple(r
     pairs = F.array(
         *[F.struct(F.lit(c).alias("COLUMNA"), F.col(c).cast("string").alias("VALOR")) for c in columns]
     )
-    stacked = incidents.select(F.inline(pairs))
+    stacked = incidents.select(F.inline(pairs), *with_copies(incidents))
     return count_by(stacked, ["COLUMNA", "VALOR"])
 
 
@@ -101,7 +117,7 @@ def age_band(edad: str = "EDAD", unidad: str = "UNIDAD", bands=tuple(rules.AGE_B
 
 def age_band_gender_counts(incidents: DataFrame) -> DataFrame:
     """Rows per age band in years and gender."""
-    banded = incidents.select(age_band().alias("BANDA"), "GENERO")
+    banded = incidents.select(age_band().alias("BANDA"), "GENERO", *with_copies(incidents))
     return count_by(banded, ["BANDA", "GENERO"])
 
 
@@ -111,8 +127,8 @@ def locality_priority_share(incidents: DataFrame, label: str = "CRITICA") -> Dat
         incidents.where(F.col("CODIGO_LOCALIDAD").isNotNull())
         .groupBy("CODIGO_LOCALIDAD")
         .agg(
-            F.count(F.lit(1)).alias("TOTAL"),
-            F.count(F.when(F.col("PRIORIDAD_FINAL") == label, 1)).alias("CRITICA"),
+            row_count(incidents).alias("TOTAL"),
+            row_count(incidents, F.col("PRIORIDAD_FINAL") == label).alias("CRITICA"),
         )
         .withColumn("SHARE", F.col("CRITICA") / F.col("TOTAL"))
     )
@@ -121,7 +137,7 @@ def locality_priority_share(incidents: DataFrame, label: str = "CRITICA") -> Dat
 def distinct_incidents_per_locality(incidents: DataFrame) -> DataFrame:
     """Per locality code: rows and distinct incident numbers, showing re-delivery inflation."""
     return incidents.groupBy("CODIGO_LOCALIDAD").agg(
-        F.count(F.lit(1)).alias("ROWS"), F.count_distinct("NUMERO_INCIDENTE").alias("INCIDENTS")
+        row_count(incidents).alias("ROWS"), F.count_distinct("NUMERO_INCIDENTE").alias("INCIDENTS")
     )
 
 
@@ -163,7 +179,7 @@ def incident_type_monthly_trend(incidents: DataFrame) -> DataFrame:
     """Monthly rows per incident type with the type's share of the month."""
     from pyspark.sql import Window
 
-    dated = incidents.where(F.col("FECHA").isNotNull()).select(month_start().alias("MES"), "TIPO_INCIDENTE")
+    dated = incidents.where(F.col("FECHA").isNotNull()).select(month_start().alias("MES"), "TIPO_INCIDENTE", *with_copies(incidents))
     cells = count_by(dated, ["MES", "TIPO_INCIDENTE"])
     return cells.withColumn("SHARE", F.col("TOTAL") / F.sum("TOTAL").over(Window.partitionBy("MES")))
 
@@ -188,7 +204,7 @@ def locality_code_name_mismatch(incidents: DataFrame, catalogue=rules.LOCALITY_C
     """Rows whose code and name disagree with the catalogue, per (code, name) pair."""
     expected = F.expr(f"try_element_at({map_literal(dict(catalogue))}, CAST(CODIGO_LOCALIDAD AS INT))")
     both = incidents.where(F.col("CODIGO_LOCALIDAD").isNotNull() & F.col("LOCALIDAD").isNotNull()).select(
-        "CODIGO_LOCALIDAD", "LOCALIDAD", expected.alias("EXPECTED")
+        "CODIGO_LOCALIDAD", "LOCALIDAD", expected.alias("EXPECTED"), *with_copies(incidents)
     )
     bad = both.where(F.col("EXPECTED").isNull() | (F.col("LOCALIDAD") != F.col("EXPECTED")))
     return count_by(bad, ["CODIGO_LOCALIDAD", "LOCALIDAD", "EXPECTED"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callwave.operators.aggregates import count_by, month_start
+from callwave.operators.aggregates import count_by, month_start, with_copies
 
 
 def _scalar(df: DataFrame, expr):
@@ -124,5 +124,5 @@ def seasonal_mean_forecast(series: DataFrame, horizon: int = 28, weeks: int = 8)
 
 def monthly_counts(incidents: DataFrame) -> DataFrame:
     """Dated rows per calendar month."""
-    dated = incidents.where(F.col("FECHA").isNotNull()).select(month_start().alias("MES"))
+    dated = incidents.where(F.col("FECHA").isNotNull()).select(month_start().alias("MES"), *with_copies(incidents))
     return count_by(dated, ["MES"])

@@ -23,6 +23,10 @@ from callwave.functions import sqltext as S
 from callwave.functions.text import sql_name
 
 
+#: How many equal raw rows a row stands for, where they are kept once.
+COPIES = "_copies"
+
+
 def _string_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     if columns is not None:
         return list(columns)
@@ -119,3 +123,17 @@ def standardize_call_rows(call_rows: DataFrame, day_first: bool = False) -> Data
     """Raw split incident rows to the standardised table; every row kept, duplicates included."""
     keep = ("file_id", "row_no")
     return standardize(clean_split_rows(call_rows, keep), keep, day_first=day_first)
+
+
+def standardize_distinct(call_rows: DataFrame, columns: Sequence[str], day_first: bool = False) -> DataFrame:
+    """The given standard columns of all rows, each distinct combination of raw cells once.
+
+    The raw cells are counted before they are cleaned, so that a cell that comes a million times is
+    cleaned once; ``_copies`` says for how many rows a row stands. Two rows may still be equal, where
+    different raw cells mean the same.
+    """
+    calendar = {n for n in rules.STANDARD_COLUMNS if n not in rules.CANONICAL_COLUMNS}
+    needed = {"FECHA_INICIO_DESPLAZAMIENTO_MOVIL" if n in calendar else n for n in columns}
+    cells = [c for canon, names in rules.SPLIT_ROW_SOURCES.items() if canon in needed for c in names if c in call_rows.columns]
+    counted = call_rows.groupBy(*cells).agg(F.count("*").alias(COPIES))
+    return standardize(clean_split_rows(counted, [COPIES]), [COPIES], day_first=day_first).select(*columns, COPIES)
