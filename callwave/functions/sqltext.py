@@ -53,7 +53,7 @@ def blank_to_null(ref: str) -> str:
 
 
 def normalize(ref: str) -> str:
-    return f"upper({strip(f'translate({ref}, {sql_string(chr(0xA0))}, {sql_string(' ')})')})"
+    return f"upper({strip(f'replace({ref}, {sql_string(chr(0xA0))}, {sql_string(' ')})')})"
 
 
 def repair(ref: str) -> str:
@@ -70,8 +70,8 @@ def map_literal(mapping: Mapping) -> str:
 
 
 def recode(ref: str, mapping: Mapping[str, str | None] = rules.CATEGORY_RECODE) -> str:
-    table = map_literal(mapping)
-    return bind(ref, lambda v: f"CASE WHEN map_contains_key({table}, {v}) THEN try_element_at({table}, {v}) ELSE {v} END")
+    table, keys = map_literal(mapping), ", ".join(map(sql_string, mapping))  # a list is searched by hash, a map entry by entry
+    return bind(ref, lambda v: f"CASE WHEN {v} IN ({keys}) THEN try_element_at({table}, {v}) ELSE {v} END")
 
 
 def decode_priority(ref: str, labels: Mapping[str, str] = rules.PRIORITY_LABELS) -> str:

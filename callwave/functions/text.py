@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from callwave import rules
@@ -53,7 +54,8 @@ def repair_sql(ref: str, repairs: Mapping[str, str] = rules.REPAIRS) -> str:
     equals a single scan, provided no output can complete another key. So every output that is a
     single-character key, or the last character of a longer one, is parked as an escape sequence.
     One ``translate`` then maps the single-character keys, and the parked outputs are decoded. Cells
-    without the first character of a longer key take the ``translate`` alone.
+    without the first character of a longer key take the ``translate`` alone, and cells without the
+    first character of any key, by far the most, stay as they are.
     """
     multi = {k: v for k, v in repairs.items() if len(k) > 1}
     single = {k: v for k, v in repairs.items() if len(k) == 1}
@@ -80,4 +82,5 @@ def repair_sql(ref: str, repairs: Mapping[str, str] = rules.REPAIRS) -> str:
         slow = f"replace({slow}, {sql_string(code)}, {sql_string(value)})"
     slow = f"replace({slow}, {sql_string(_ESCAPE + 'p')}, {sql_string(_ESCAPE)})"
     lead = sql_string("[" + "".join(sorted({k[0] for k in multi})) + "]")
-    return f"CASE WHEN {ref} RLIKE {lead} THEN {slow} ELSE {fast} END"
+    some = sql_string("[" + re.escape("".join(sorted({k[0] for k in repairs}))) + "]")
+    return f"CASE WHEN NOT {ref} RLIKE {some} THEN {ref} WHEN {ref} RLIKE {lead} THEN {slow} ELSE {fast} END"
