@@ -8,6 +8,9 @@ incident table, so every result grows with the stored tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,6 +257,10 @@ def time_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, write_parquet(rows, new_folder(spark, "cuarentena")), rows.schema)
 
 
+def date_order_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return quality.date_order_by_file(read_table(spark, root, "call_rows"))
+
+
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_rows(incidents(spark, root), read_table(spark, root, "extract_files"))
 
@@ -369,6 +376,24 @@ def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return publish.publish_report(spark, publish.publish_dashboard(detail, processed, dashboard))
 
 
+def publish_dashboard_at_once(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
+    """What readers find after each of three publications of all six datasets at one moment.
+
+    The first publishes the files received before ``since``. The second, of all rows, stops after three
+    datasets, so that readers still find the first; the third repeats it to the end.
+    """
+    rows, files = incidents(spark, root), read_table(spark, root, "extract_files")
+    earlier = rows.join(files.where(F.col("received_at") < since), "file_id", "left_semi")
+    path, found = new_folder(spark, "publicado"), []
+    for stage, (version, datasets) in enumerate([(earlier, None), (rows, 3), (rows, None)], 1):
+        for _ in islice(publish.publish_at_once(version, path), datasets):
+            pass
+        for name, df in publish.published_datasets(spark, path, rows.schema).items():
+            total = F.count("*") if name == "general" else F.coalesce(F.sum("TOTAL"), F.lit(0))
+            found.append(df.agg(F.count("*").alias("rows"), total.alias("TOTAL")).select(F.lit(stage).alias("STAGE"), F.lit(name).alias("dataset"), "rows", "TOTAL"))
+    return reduce(DataFrame.union, found)
+
+
 def incremental_dashboard_append(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the dashboard batch by batch in append mode; return the daily counts summed.
 

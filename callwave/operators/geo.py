@@ -23,13 +23,16 @@ def locality_points(features: DataFrame) -> DataFrame:
     )
 
 
-def locality_join(points: DataFrame, incidents: DataFrame, code: str = "CODIGO_LOCALIDAD") -> DataFrame:
+def locality_join(
+    points: DataFrame, incidents: DataFrame, code: str = "CODIGO_LOCALIDAD", point_code: str = "Codigo_Localidad"
+) -> DataFrame:
     """Points left-joined to incidents on the code as text, points preserved, before grouping.
 
     An inner join, which Spark broadcasts while the points are few, plus the points no incident
     matches, which equals the left outer join without streaming the facts through a sort-merge.
     The point key ``Codigo_Localidad`` and the incident key differ only by case, so columns are
-    taken from their own side by reference rather than by name.
+    taken from their own side by reference rather than by name. Tables with two such names can't be
+    saved; ``point_code`` gives the point key another name in the result.
     """
     keyed = incidents.withColumn("_code", F.col(code).cast("string"))
     pts = points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y")
@@ -42,7 +45,7 @@ def locality_join(points: DataFrame, incidents: DataFrame, code: str = "CODIGO_L
         "_pcode", "X", "Y", *[F.lit(None).cast(f.dataType).alias(f.name) for f in incidents.schema.fields]
     )
     both = matched.unionByName(lonely)
-    return both.withColumnRenamed("_pcode", "Codigo_Localidad")
+    return both.withColumnRenamed("_pcode", point_code)
 
 
 def _fact_summary(incidents: DataFrame, code: str, ident: str, name: str, extra_keys=()) -> DataFrame:

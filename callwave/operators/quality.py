@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callwave import rules
 from callwave.functions import sqltext as S
 from callwave.operators.aggregates import count_by
+from callwave.plans.standardize import clean_split_rows
 from callwave.sources.parquet import read_back, write_parquet
 
 
@@ -53,6 +54,29 @@ def time_parse_quarantine(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def date_order_by_file(call_rows: DataFrame) -> DataFrame:
+    """Whether each file writes its slashed dates month first or day first, from dates that only one
+    order allows.
+
+    A date such as 13/05/2021 exists in one order only, so one row can decide a file; a file with both
+    kinds is MIXED, one whose dates all allow both is OPEN. Equal times of a file are read once.
+    """
+    cells = [c for c in rules.SPLIT_ROW_SOURCES["FECHA_INICIO_DESPLAZAMIENTO_MOVIL"] if c in call_rows.columns]
+    counted = call_rows.groupBy("file_id", *cells).agg(F.count("*").alias("_n"))
+    raw = F.expr(S.normalize("FECHA_INICIO_DESPLAZAMIENTO_MOVIL"))
+    times = clean_split_rows(counted, ["file_id", "_n"]).select("file_id", "_n", raw.alias("RAW_TIME"))
+    read = times.select("*", *[F.expr(S.dispatch_time("RAW_TIME", day_first=d)).isNotNull().alias(n) for n, d in (("_month", False), ("_day", True))])
+    slashed = F.col("RAW_TIME").contains("/")
+    kinds = {
+        "YEAR_FIRST": ~slashed & F.col("_month"), "MONTH_ONLY": slashed & F.col("_month") & ~F.col("_day"),
+        "DAY_ONLY": slashed & ~F.col("_month") & F.col("_day"), "EITHER": slashed & F.col("_month") & F.col("_day"),
+    }
+    counts = read.groupBy("file_id").agg(*[F.sum(F.when(c, F.col("_n")).otherwise(0)).alias(name) for name, c in kinds.items()])
+    month, day = F.col("MONTH_ONLY") > 0, F.col("DAY_ONLY") > 0
+    order = F.when(month & day, "MIXED").when(month, "MONTH").when(day, "DAY").when(F.col("EITHER") > 0, "OPEN")
+    return counts.withColumn("DATE_ORDER", order)
+
+
 _COVERED_MONTH = "^archivo/[0-9]{4}/[^/]*_([0-9]{4})_([0-9]{1,2})_[^/_]*\\.[cC][sS][vV]\\z"
 
 
