@@ -112,11 +112,12 @@ def drop_common_lines(
     def probe(asked: pa.Table, index: pa.Table) -> pa.Table:
         sizes, bits, prints, counts = (unpacked(index[c], t) for c, t in (("sizes", _SIZES), ("bits", np.uint8), ("prints", _PRINTS), ("documents", _COUNTS)))
         levels = np.split(np.unpackbits(bits)[: sizes.sum()].astype(bool), np.cumsum(sizes)[:-1])
-        found = []
-        for packed in asked["lines"].to_pylist():
-            own = np.frombuffer(packed, np.uint64)
-            at = places(levels, own)
-            found.append(own[(at >= 0) & (prints[at] == own.astype(_PRINTS)) & (counts[at] >= min_documents)].tobytes())
+        # all rows at once, as the ranks of the set bits are counted anew for each call
+        own = unpacked(asked["lines"], np.uint64)
+        at = places(levels, own)
+        common = (at >= 0) & (prints[at] == own.astype(_PRINTS)) & (counts[at] >= min_documents)
+        ends = np.cumsum([len(x) // 8 for x in asked["lines"].to_pylist()])[:-1]
+        found = [x[c].tobytes() for x, c in zip(np.split(own, ends), np.split(common, ends), strict=True)]
         return pa.table({"part": asked["part"], "common": pa.array(found, pa.binary())})
 
     def drop(table: pa.Table, found: pa.Table) -> pa.Table:

@@ -2,13 +2,16 @@
 
 Each source's documents are shuffled and laid end to end; the stream is cut into blocks of equal
 numbers of words. The schedule is a row of slots: the golden-ratio point of a slot, mapped through
-the cumulated targets, names its source, and the slot's rank in that source names the block. So at
-any point of the mix every source has had close to its share, without drawing lots.
+the cumulated targets, names its source, and the slot's rank in that source names the block. A block
+that no slot names isn't taken. So at any point of the mix every source has had close to its share,
+without drawing lots.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,17 +60,26 @@ def _before(df: DataFrame, group: str, part: str, order: Sequence[str], value: s
     return df.join(starts, [group, part]).withColumn(name, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_start")
 
 
-def _schedule(targets: DataFrame, block: int) -> DataFrame:
-    """``slot``, the source's ``number``, and ``block``, the slot's rank among those of its source."""
-    total = F.sum("target").over(Window.partitionBy())
-    until = F.sum("target").over(Window.orderBy("number")) / total
-    bounds = targets.where("target > 0").select("number", (until - F.col("target") / total).alias("low"), until.alias("high"))
-    bins = bounds.withColumn("bin", F.explode(F.sequence(F.floor(F.col("low") * _BINS), F.floor(F.col("high") * _BINS))))
-    runs = targets.agg(F.ceil(F.sum("target") / block / _SLOTS).alias("n")).where("n > 0").select(F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("run"))
-    slots = runs.repartition("run").select("run", F.explode(F.sequence(F.col("run") * _SLOTS, (F.col("run") + 1) * _SLOTS - 1)).alias("slot"))
-    point = slots.withColumn("point", (F.col("slot") + 1) * _GOLDEN % 1).withColumn("bin", F.floor(F.col("point") * _BINS))
-    named = point.join(bins, "bin").where("point >= low AND point < high").select("run", "slot", "number", F.lit(1).alias("one"))
-    return _before(named, "number", "run", ["slot"], "one", "block").select("slot", "number", "block")
+def golden_step(slots: int) -> int:
+    """The number nearest to the golden section of ``slots`` that has no factor in common with it. Its
+    multiples, modulo ``slots``, come to every point once and are spread evenly at any time."""
+    middle = max(1, round(slots * _GOLDEN))
+    return next(m for d in count() for m in (middle - d, middle + d) if m > 0 and gcd(m, slots) == 1)
+
+
+def schedule(targets: DataFrame, block: int) -> DataFrame:
+    """``slot``, the source's ``number``, and ``block``, the slot's rank among those of its source. Every
+    source has as many slots as its target has blocks."""
+    blocks = F.ceil(F.round("target") / block)
+    until = F.sum(blocks).over(Window.orderBy("number"))
+    slots = targets.agg(F.sum(blocks)).first()[0] or 0
+    width = slots // _BINS + 1
+    bounds = targets.select("number", (until - blocks).alias("low"), until.alias("high")).where("low < high")
+    bins = bounds.withColumn("bin", F.explode(F.expr(f"sequence(low div {width}, (high - 1) div {width})")))
+    point = F.expr(f"CAST(CAST(id AS DECIMAL(19, 0)) * {golden_step(slots)} % {max(slots, 1)} AS BIGINT)")
+    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), F.expr(f"id div {_SLOTS}").alias("run"), point.alias("point"))
+    named = points.withColumn("bin", F.expr(f"point div {width}")).join(bins, "bin").where("point >= low AND point < high")
+    return _before(named.select("run", "slot", "number", F.lit(1).alias("one")), "number", "run", ["slot"], "one", "block").select("slot", "number", "block")
 
 
 def mix_sources(
@@ -78,8 +90,7 @@ def mix_sources(
 
     The documents have the columns named in ``keep``, ``key``, ``size`` (words; null: 0),
     ``source_size`` and ``target`` (of their source, see ``source_targets``), one row for each input
-    row. A piece has the ``key`` of its document, ``slot`` (its place in the mix; null: after all
-    slots), ``turn`` (how often the document came before), ``first_word`` and ``n_words``. The last
+    row. A piece has the ``key`` of its document, ``slot`` (its place in the mix), ``turn`` (how often the document came before), ``first_word`` and ``n_words``. The last
     block of a source ends at its target, so the sums are exact to a word. Documents without words
     are in no piece. A null source is a source; reruns give the same mix. Repeated rows are
     documents of their own; other columns are ignored.
@@ -101,7 +112,7 @@ def mix_sources(
     ).where("start < end")
     cut = placed.withColumn("block", F.explode(F.expr(f"sequence(start div {block}, (end - 1) div {block})")))
     piece = cut.withColumn("from", F.greatest("start", F.col("block") * block)).withColumn("to", F.least("end", (F.col("block") + 1) * block))
-    pieces = piece.join(_schedule(targets, block), ["number", "block"], "left").select(
+    pieces = piece.join(schedule(targets, block), ["number", "block"]).select(
         "key", "slot", "turn", (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words")
     )
     return sized.select("row.*", "key", "size", "source_size", "target"), pieces

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callwave.llm.language_id import document_languages, language_dictionaries, predict_language
+from callwave.llm import mixing
 from callwave.llm.mixing import mix_sources
 from callwave.llm.page_text import extract_main_text, main_text
 from callwave.llm.quality_classifier import document_scores, fit_discriminant, score_quality, with_features
@@ -201,3 +202,19 @@ def test_source_mix(docs, nothing, texts):
     assert max(below.values()) == pytest.approx(min(below.values()))
     assert all(abs(got[s] - targets[s]) <= 1 and targets[s] <= 2 * sizes[s] + 1e-6 for s in sizes)
     assert [part.collect() for part in mix_sources(nothing)] == [[], []]
+
+
+def test_the_schedule_chooses_the_blocks(spark, docs, monkeypatch):
+    targets = spark.createDataFrame([(0, 30_000.0), (1, 10_000.0), (2, 20_000.4), (3, 0.0)], "number int, target double")
+    slots = mixing.schedule(targets, 10).orderBy("slot").collect()
+    assert [r.slot for r in slots] == [*range(6000)]
+    for number, blocks in ((0, 3000), (1, 1000), (2, 2000)):
+        own = [r.slot for r in slots if r.number == number]
+        assert [r.block for r in slots if r.number == number] == [*range(len(own))] and abs(len(own) - blocks) <= 1
+        # at any point each source has had its share, but for a few slots
+        assert max(abs(i - at * blocks / 6000) for i, at in enumerate(own)) < 8
+    whole = mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda *a: whole(*a).where("slot < 3"))
+    assert mix_sources(docs, block=64)[1].agg(F.sum("n_words")).first()[0] <= 3 * 64
+    monkeypatch.setattr(mixing, "schedule", lambda *a: whole(*a).where("false"))
+    assert mix_sources(docs, block=64)[1].isEmpty()
