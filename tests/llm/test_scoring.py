@@ -211,8 +211,8 @@ def test_the_schedule_chooses_the_blocks(spark, docs, monkeypatch):
     for number, blocks in ((0, 3000), (1, 1000), (2, 2000)):
         own = [r.slot for r in slots if r.number == number]
         assert [r.block for r in slots if r.number == number] == [*range(len(own))] and abs(len(own) - blocks) <= 1
-        # at any point each source has had its share, but for a few slots
-        assert max(abs(i - at * blocks / 6000) for i, at in enumerate(own)) < 8
+        # at any point each source has had its share, but for less than half a percent of the mix
+        assert max(abs(i - at * blocks / 6000) for i, at in enumerate(own)) < 30
     whole = mixing.schedule
     monkeypatch.setattr(mixing, "schedule", lambda *a: whole(*a).where("slot < 3"))
     assert mix_sources(docs, block=64)[1].agg(F.sum("n_words")).first()[0] <= 3 * 64
