@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from pydoc_data.topics import topics
 
@@ -218,3 +219,13 @@ def test_the_schedule_chooses_the_blocks(spark, docs, monkeypatch):
     assert mix_sources(docs, block=64)[1].agg(F.sum("n_words")).first()[0] <= 3 * 64
     monkeypatch.setattr(mixing, "schedule", lambda *a: whole(*a).where("false"))
     assert mix_sources(docs, block=64)[1].isEmpty()
+
+
+def test_malformed_tags_end_and_take_little_time():
+    body = "This is the text of the article, which is long enough to be found. " * 3
+    assert main_text(f'<article><p title="5" tall">{body}</p><p class=x">{body}</p></article>') == f"{body}{body}".strip()
+    assert main_text(f'<article><p title="a > b">{body}</p></article>') == body.strip()
+    start = time.perf_counter()
+    for unclosed in ("<a b ", '<a b "', "<a b='"):
+        main_text(f"<p>{body}</p>" + unclosed * 200_000 + '"')
+    assert time.perf_counter() - start < 10
