@@ -2,7 +2,8 @@
 
 Markup is stripped so that every block element becomes a line. The lengths of the lines, without
 their links, are summed over a sliding window. A stretch of text begins where this sum surges and
-ends where it dives to nothing again; every stretch that is dense enough belongs to the page's text.
+ends where it dives to nothing again; every stretch that is dense enough belongs to the page's text,
+without the short loose lines at its borders, such as a menu or a copyright line.
 Being marked as an article adds weight to a line. Elements that by their name or class hold menus,
 adverts, forms, comments and the like count as lines without text.
 """
@@ -28,6 +29,8 @@ from callwave.sources.tables import read_table
 #: Comments, declarations and tags. A quote holds a ``>`` only after an equals sign and if it is closed.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The words of a name such as ``relatedPosts`` or ``related-posts``.
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object", "audio", "video", "canvas"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -35,13 +38,20 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Words that mark an element as no part of the article if a class, id or role is about them, as ``site-footer`` or ``footer-links`` is.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget",
 }
-#: Before one of those words they make the name of a layout, as in ``no-sidebar``.
+#: Words for a part or place of an element. After one of those words they don't change what a name is about, but others
+#: do: ``search-results`` and ``social-history`` can be text.
+_PART_WORDS = {
+    "area", "articles", "author", "bar", "block", "body", "bottom", "box", "button", "buttons", "center", "column", "container", "content", "form",
+    "icons", "inner", "item", "items", "left", "links", "list", "message", "meta", "outer", "overlay", "panel", "posts", "right", "section", "signup",
+    "slot", "text", "thread", "title", "top", "unit", "wrap", "wrapper",
+}
+#: Before one of the first words they make the name of a layout, as in ``no-sidebar``.
 _LAYOUT_WORDS = {"no", "has", "have", "with", "without", "hide", "show"}
 #: Elements whose start ends an open paragraph.
 _ENDS_PARAGRAPH = {
@@ -60,7 +70,8 @@ _SIBLINGS: dict[str, tuple[Collection[str], Collection[str]]] = {
 #: Elements that hold one block of text, or a list or quotation within a text.
 _BLOCKS = {"html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd", "figure", "figcaption"}
 _IN_HEAD = {"base", "link", "meta"}
-
+_SENTENCE_END = re.compile(r"""[.!?:;…。！？।؟]["'”’»)\]]*$""")
+_COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright\b)", re.I)
 
 #: A stretch is dense if its fullest window has so many characters, about a sentence.
 _DENSE = 50
@@ -71,6 +82,13 @@ class Line(NamedTuple):
     weight: int
     inside: bool
     box: int
+    loose: bool  # in no article, paragraph, heading or list
+
+    def is_text(self, dense: float) -> bool:
+        """Whether a stretch of text can begin or end with this line."""
+        if _COPYRIGHT.match(self.text) and not self.inside and self.weight < 2 * _DENSE:
+            return False
+        return not self.loose or self.weight >= dense or bool(_SENTENCE_END.search(self.text))
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -78,9 +96,11 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    for name in " ".join("".join(names) for names in _NAMES.findall(attributes)).lower().split():
-        words = re.split(r"[^a-z]+", name)
-        if any(w in _ASIDE_WORDS and before not in _LAYOUT_WORDS for before, w in zip(["", *words], words)):
+    for name in " ".join("".join(names) for names in _NAMES.findall(attributes)).split():
+        words = [w.lower() for w in _NAME_WORDS.findall(name)]
+        while words and words[-1] in _PART_WORDS:
+            words.pop()
+        if words and words[-1] in _ASIDE_WORDS and not (len(words) > 1 and words[-2] in _LAYOUT_WORDS):
             return True
     return False
 
@@ -98,6 +118,10 @@ class _Open:
     def in_article(self) -> bool:
         return self.count["article"] + self.count["main"] > 0
 
+    @property
+    def is_loose(self) -> bool:
+        return not self.names or self.names[-1] in ("html", "body") or self.names[-1] not in _BLOCKS
+
     def box(self) -> int:
         """The number of the innermost element that can hold several blocks; 0 is the page."""
         return self.boxes[-1] if self.boxes else 0
@@ -140,8 +164,8 @@ def _length(text: str) -> int:
 
 def page_lines(page: str) -> list[Line]:
     """The page's blocks in order: text, its weight, whether it lies in an ``article`` or ``main``
-    element, and the number of the element that holds the block. The weight is the length without links; inside those elements links count, and the weight
-    of a dense stretch is added. Outside them, what stands aside gives an empty line, several in a row
+    element, the number of the element that holds the block, and whether it is loose. The weight is the
+    length without links; inside those elements links count, and the weight of a dense stretch is added. Outside them, what stands aside gives an empty line, several in a row
     only one."""
     lines: list[Line] = []
     parts: list[str] = []
@@ -154,7 +178,7 @@ def page_lines(page: str) -> list[Line]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             inside = opened.in_article
-            lines.append(Line(text, _length(text) + _DENSE if inside else max(0, _length(text) - linked), inside, opened.box()))
+            lines.append(Line(text, _length(text) + _DENSE if inside else max(0, _length(text) - linked), inside, opened.box(), not inside and opened.is_loose))
         parts.clear()
         linked = 0
 
@@ -192,7 +216,7 @@ def page_lines(page: str) -> list[Line]:
         if skipped is None and _is_aside(name, attributes, opened.in_article):
             close()
             if not opened.in_article and lines and lines[-1].text:
-                lines.append(Line("", 0, False, 0))
+                lines.append(Line("", 0, False, 0, True))
             skipped = len(opened.names)
         if skipped is not None or name not in _INLINE:
             opened.start(name)
@@ -213,9 +237,16 @@ def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, int, int]]
         start += len(weights) - window
 
 
+def _without_border(lines: list[Line], texts: list[int], dense: float) -> tuple[int, int]:
+    """The first and last line of a stretch without the loose lines around its text. One before it is taken for its title."""
+    solid = [k for k, i in enumerate(texts) if lines[i].is_text(dense)] or [0, len(texts) - 1]
+    return texts[solid[0] if solid[0] > 1 else 0], texts[solid[-1]]
+
+
 def main_text(page: str | None, window: int = 3) -> str:
     """The blocks of all dense stretches joined by one space; empty if the page is null or has no text.
 
+    Two or more short loose lines before a stretch, and all after it, are left out unless they end like a sentence.
     An element that holds dense text gives all from its first text to its last, with short parts and
     blocks of links alone. On a page with hardly any text, a stretch is dense if it has half as much as
     the densest one.
@@ -226,13 +257,13 @@ def main_text(page: str | None, window: int = 3) -> str:
     spans, held = [], Counter[int]()
     for a, b, weight in stretches:
         if weight >= dense:
-            texts = [i for i in range(a, b) if lines[i].weight]
-            spans.append((texts[0], texts[-1]))  # the window sees text before it begins
+            texts = [i for i in range(a, b) if lines[i].weight]  # the window sees text before it begins
+            spans.append(_without_border(lines, texts, dense))
             for i in texts:
                 held[lines[i].box] += lines[i].weight
     ends: dict[int, tuple[int, int]] = {}
     for i, line in enumerate(lines):
-        if line.weight and held[line.box] >= dense:
+        if line.weight and held[line.box] >= dense and line.is_text(dense):
             ends[line.box] = ends.get(line.box, (i, i))[0], i
     depth = np.zeros(len(lines) + 1, int)
     for first, last in [*spans, *ends.values()]:

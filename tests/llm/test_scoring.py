@@ -165,6 +165,29 @@ def test_interrupted_text(between, kept):
     assert main_text(page) == f"{first.strip()}{kept} {last}"
 
 
+LONG = "This paragraph is long enough to be told from the short lines of a menu or a footer."
+
+
+@pytest.mark.parametrize("name", ["search-results", "social-history", "related-work", "menuDishes"])
+def test_a_class_about_something_else_is_text(name):
+    assert main_text(f"<article><p>{LONG}</p><div class='{name}'>More of it.</div></article>") == f"{LONG} More of it."
+
+
+@pytest.mark.parametrize("name", ["site-footer", "footer-links", "relatedPosts", "ad-slot-3", "user-comments", "comment-body", "AD"])
+def test_a_class_about_an_aside_is_none(name):
+    assert main_text(f"<article><p>{LONG}</p><div class='{name}'>More of it.</div></article>") == LONG
+
+
+@pytest.mark.parametrize("text", [f"<p>{LONG}</p>", f"<div>{LONG}</div>", f"<div><p>{LONG}</p></div>", f"<div>{LONG[:40]}<br>{LONG[41:]}</div>"])
+@pytest.mark.parametrize("copyright_line", ["<div>&copy; 2024 Example Ltd. All rights reserved.</div>", "<p>Copyright Example</p>", "<div>Imprint</div>"])
+def test_menu_and_footer_without_names(text, copyright_line):
+    assert main_text(f"<body><div>Home</div><div>About us</div><div>Log in</div>{text}{copyright_line}</body>") == LONG
+
+
+def test_short_lines_that_belong_to_the_text():
+    assert main_text(f"<div>The title</div><div>{LONG}</div><div>Short.</div><div>{LONG}</div><div>The end.</div>") == f"The title {LONG} Short. {LONG} The end."
+
+
 def test_pages(spark):
     pages = spark.createDataFrame([(1, None, "<p>añ"), (1, None, "<p>añ"), (2, "u", None)], "page_id int, url string, html string")
     assert sorted(map(tuple, extract_main_text(pages).collect()), key=str) == [(1, None, "añ", 2), (1, None, "añ", 2), (2, "u", "", 0)]
