@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callwave import rules
 from callwave.functions import sqltext as S
 from callwave.operators import aggregates as agg
-from callwave.operators import corrections, deliveries, events, geo, models, notes, quality, series
+from callwave.operators import corrections, decoding, deliveries, events, geo, models, notes, quality, series
 from callwave.plans import publish, release
 from callwave.plans import standardize as std
 from callwave.sources.parquet import read_back, write_parquet, write_partitioned
@@ -72,6 +72,12 @@ def repair_text(spark: SparkSession, root: str) -> DataFrame:
     return std.repair_cells(raw, text)
 
 
+def restore_original_text(spark: SparkSession, root: str) -> DataFrame:
+    """The raw text cells as they were written, by the wrong decoding that each file went through."""
+    raw, text = _raw_text(spark, root)
+    return decoding.restore_text(raw, text)
+
+
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     raw, text = _raw_text(spark, root)
     return std.normalize_cells(raw, text)
@@ -279,14 +285,15 @@ def upsert_incident_detail(spark: SparkSession, root: str) -> DataFrame:
     """One current row per incident number: the latest delivery wins.
 
     The files of the last month of deliveries are merged into the detail table of all earlier ones.
-    Rows without an incident number go to a side table.
+    Rows without an incident number go to a side table. A file that ``extract_files`` doesn't list
+    counts as the earliest.
     """
     files = read_table(spark, root, "extract_files")
     late = F.trunc("received_at", "month") == _last_month(files)
     raw, detail, side = read_table(spark, root, "call_rows"), None, new_folder(spark, "sin_numero")
     for recent in (False, True):
         batch_files = files.where(F.coalesce(late, F.lit(False)) == F.lit(recent))
-        rows = std.standardize_call_rows(raw.join(batch_files, "file_id", "left_semi"))
+        rows = std.standardize_call_rows(raw.join(files.where(late), "file_id", "left_semi" if recent else "left_anti"))
         detail = quality.merge_deliveries(detail, quality.with_received(rows, batch_files), new_folder(spark, "detalle"), side)
     return quality.standard_columns(detail)
 
@@ -315,7 +322,13 @@ def locality_points(spark: SparkSession, root: str) -> DataFrame:
 
 def locality_join(spark: SparkSession, root: str) -> DataFrame:
     facts = incidents(spark, root).select(*KEYS, "CODIGO_LOCALIDAD", "NUMERO_INCIDENTE", "LOCALIDAD")
-    return geo.locality_join(locality_points(spark, root), facts)
+    return geo.locality_join(locality_points(spark, root), facts, codes=_counted(spark, root, "CODIGO_LOCALIDAD"))
+
+
+def located_incidents_write(spark: SparkSession, root: str) -> DataFrame:
+    """Every incident with its locality's coordinates, saved for mapping tools and read back."""
+    located = geo.with_coordinates(incidents(spark, root), locality_points(spark, root))
+    return read_back(spark, write_parquet(located, new_folder(spark, "ubicados")), located.schema)
 
 
 def _map(how: str):
@@ -398,11 +411,14 @@ def incremental_dashboard_append(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the dashboard batch by batch in append mode; return the daily counts summed.
 
     A batch is the files received in one calendar month. The last month's comes in a run of its own,
-    which skips all batches that are finished.
+    which skips all batches that are finished. Files that ``extract_files`` doesn't list are a batch of
+    their own in the first run.
     """
     processed, dashboard = new_folder(spark, "procesada"), new_folder(spark, "dashboard")
-    raw, files = read_table(spark, root, "call_rows"), read_table(spark, root, "extract_files")
-    publish.append_by_month(raw, files.where(F.trunc("received_at", "month") < _last_month(files)), processed, dashboard)
+    raw = read_table(spark, root, "call_rows")
+    files = saved(quality.all_files(raw, read_table(spark, root, "extract_files")))
+    late = F.coalesce(F.trunc("received_at", "month") == _last_month(files), F.lit(False))
+    publish.append_by_month(raw, files.where(~late), processed, dashboard)
     return publish.append_by_month(raw, files, processed, dashboard)
 
 
@@ -432,6 +448,10 @@ def incident_version_history(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.version_history(_received(spark, root))
 
 
+def complete_incident_records(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.complete_records(_received(spark, root))
+
+
 def reporting_delay_triangle(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.reporting_delay_triangle(_received(spark, root))
 

@@ -24,7 +24,8 @@ def locality_points(features: DataFrame) -> DataFrame:
 
 
 def locality_join(
-    points: DataFrame, incidents: DataFrame, code: str = "CODIGO_LOCALIDAD", point_code: str = "Codigo_Localidad"
+    points: DataFrame, incidents: DataFrame, code: str = "CODIGO_LOCALIDAD", point_code: str = "Codigo_Localidad",
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """Points left-joined to incidents on the code as text, points preserved, before grouping.
 
@@ -32,14 +33,16 @@ def locality_join(
     matches, which equals the left outer join without streaming the facts through a sort-merge.
     The point key ``Codigo_Localidad`` and the incident key differ only by case, so columns are
     taken from their own side by reference rather than by name. Tables with two such names can't be
-    saved; ``point_code`` gives the point key another name in the result.
+    saved; ``point_code`` gives the point key another name in the result. ``codes``, a table with the
+    incidents' codes where that is known more cheaply, spares a second pass over the incidents.
     """
     keyed = incidents.withColumn("_code", F.col(code).cast("string"))
     pts = points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y")
     matched = keyed.join(pts, keyed["_code"] == pts["_pcode"], "inner").select(
         F.col("_pcode"), "X", "Y", *[keyed[c] for c in incidents.columns]
     )
-    seen = keyed.where(F.col("_code").isNotNull()).select(F.col("_code").alias("_pcode")).distinct()
+    known = (incidents if codes is None else codes).select(F.col(code).cast("string").alias("_pcode"))
+    seen = known.where(F.col("_pcode").isNotNull()).distinct()
     lonely = points.select(F.col("Codigo_Localidad").alias("_pcode"), "X", "Y").join(seen, "_pcode", "left_anti")
     lonely = lonely.select(
         "_pcode", "X", "Y", *[F.lit(None).cast(f.dataType).alias(f.name) for f in incidents.schema.fields]
@@ -76,66 +79,40 @@ def map_layer(
     incidents, which merge into one null-code row with TOTAL 0; ``right`` keeps every incident
     code with null coordinates where no point matches; ``full`` does both; ``inner`` neither.
     TOTAL counts non-null incident numbers over the joined rows, X and Y are the mean point
-    coordinates over them and LOCALIDAD is the smallest incident-side name.
+    coordinates over them and LOCALIDAD is the smallest incident-side name. All four follow from one
+    summary for each code, in one pass over the incidents.
     """
     if how not in ("left", "inner", "right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    facts = _fact_summary(incidents, code, ident, name)
-    pts = _point_summary(points)
-    matched = facts.join(pts, "_code", "inner").select(
-        F.col("_code").alias("CODIGO_LOCALIDAD"),
-        (F.col("_ids") * F.col("_pts")).alias("TOTAL"),
-        F.try_divide("_sx", "_nx").alias("X"),
-        F.try_divide("_sy", "_ny").alias("Y"),
-        F.col("_name").alias("LOCALIDAD"),
+    facts = _fact_summary(incidents, code, ident, name).withColumns({"_facts": F.lit(1), "_side": F.isnull("_code").cast("int")})
+    both = facts.unionByName(_point_summary(points).withColumn("_side", F.lit(0)), allowMissingColumns=True)
+    sums = ["_ids", "_pts", "_sx", "_nx", "_sy", "_ny"]
+    # without a code the two sides don't match, so they stay apart by _side
+    codes = both.groupBy("_code", "_side").agg(*[F.sum(c).alias(c) for c in sums], F.min("_name").alias("_name"), F.max("_facts").alias("_facts"))
+    has_facts, has_points = F.col("_facts").isNotNull(), F.col("_pts").isNotNull()
+    kept = {"inner": has_facts & has_points, "left": has_points, "right": has_facts, "full": F.lit(True)}[how]
+    rows = codes.where(kept).select(
+        F.when(has_facts, F.col("_code")).alias("CODIGO_LOCALIDAD"),
+        (F.coalesce("_ids", F.lit(0)) * F.coalesce("_pts", F.lit(1))).alias("_total"), *sums[2:], "_name",
+    )
+    return rows.groupBy("CODIGO_LOCALIDAD").agg(
+        F.sum("_total").alias("TOTAL"),
+        F.try_divide(F.sum("_sx"), F.sum("_nx")).alias("X"),
+        F.try_divide(F.sum("_sy"), F.sum("_ny")).alias("Y"),
+        F.min("_name").alias("LOCALIDAD"),
+    )
+
+
+def with_coordinates(incidents: DataFrame, points: DataFrame, code: str = "CODIGO_LOCALIDAD") -> DataFrame:
+    """Every incident row with X and Y, the mean coordinates of its locality's points.
+
+    Both are null where the row has no code or no point has it. Points are averaged first, so several
+    points of one locality double no row.
+    """
+    means = _point_summary(points.where(F.col("Codigo_Localidad").isNotNull())).select(
+        F.col("_code"), F.try_divide("_sx", "_nx").alias("X"), F.try_divide("_sy", "_ny").alias("Y")
     )
-    parts = [matched]
-    lonely_pts = pts.join(facts.where(F.col("_code").isNotNull()).select("_code"), "_code", "left_anti")
-    if how in ("right", "full"):
-        unmatched = facts.join(pts.select("_code"), "_code", "left_anti")
-        if how == "right":
-            parts.append(unmatched.select(
-                F.col("_code").alias("CODIGO_LOCALIDAD"), F.col("_ids").alias("TOTAL"),
-                F.lit(None).cast("double").alias("X"), F.lit(None).cast("double").alias("Y"),
-                F.col("_name").alias("LOCALIDAD"),
-            ))
-        else:
-            parts.append(unmatched.where(F.col("_code").isNotNull()).select(
-                F.col("_code").alias("CODIGO_LOCALIDAD"), F.col("_ids").alias("TOTAL"),
-                F.lit(None).cast("double").alias("X"), F.lit(None).cast("double").alias("Y"),
-                F.col("_name").alias("LOCALIDAD"),
-            ))
-            null_facts = facts.where(F.col("_code").isNull()).select(
-                F.col("_ids"), F.col("_name"), F.lit(0).alias("_sx"), F.lit(0).alias("_nx"),
-                F.lit(0).alias("_sy"), F.lit(0).alias("_ny"), F.lit(1).alias("_f"),
-            )
-            null_pts = lonely_pts.select(
-                F.lit(0).cast("long").alias("_ids"), F.lit(None).cast("string").alias("_name"),
-                "_sx", "_nx", "_sy", "_ny", F.lit(0).alias("_f"),
-            )
-            both = null_facts.unionByName(null_pts)
-            parts.append(both.agg(
-                F.sum("_ids").alias("TOTAL"), F.sum("_sx").alias("_sx"), F.sum("_nx").alias("_nx"),
-                F.sum("_sy").alias("_sy"), F.sum("_ny").alias("_ny"), F.min("_name").alias("LOCALIDAD"),
-                F.count(F.lit(1)).alias("_rows"),
-            ).where(F.col("_rows") > 0).select(
-                F.lit(None).cast("string").alias("CODIGO_LOCALIDAD"), F.col("TOTAL").cast("long"),
-                F.try_divide("_sx", "_nx").alias("X"), F.try_divide("_sy", "_ny").alias("Y"),
-                "LOCALIDAD",
-            ))
-    if how == "left":
-        parts.append(lonely_pts.agg(
-            F.sum("_sx").alias("_sx"), F.sum("_nx").alias("_nx"),
-            F.sum("_sy").alias("_sy"), F.sum("_ny").alias("_ny"), F.count(F.lit(1)).alias("_rows"),
-        ).where(F.col("_rows") > 0).select(
-            F.lit(None).cast("string").alias("CODIGO_LOCALIDAD"), F.lit(0).cast("long").alias("TOTAL"),
-            F.try_divide("_sx", "_nx").alias("X"), F.try_divide("_sy", "_ny").alias("Y"),
-            F.lit(None).cast("string").alias("LOCALIDAD"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return incidents.join(means, F.col(code).cast("string") == F.col("_code"), "left").drop("_code")
 
 
 def map_layer_by_month(points: DataFrame, incidents: DataFrame) -> DataFrame:

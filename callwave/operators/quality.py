@@ -179,6 +179,12 @@ def with_received(incidents: DataFrame, files: DataFrame) -> DataFrame:
     return incidents.join(files.select("file_id", "received_at"), "file_id", "left")
 
 
+def all_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The arrival of every file that is listed or has rows, once; null where the list lacks it."""
+    listed = files.select("file_id", "received_at")
+    return listed.unionByName(raw.select("file_id").distinct(), allowMissingColumns=True).groupBy("file_id").agg(F.min("received_at").alias("received_at"))
+
+
 def upsert_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch (rows carrying ``received_at``) into a one-row-per-incident table.
 

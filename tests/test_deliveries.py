@@ -119,6 +119,28 @@ def test_versions(spark):
     ]
 
 
+def test_complete_records(spark):
+    rng = random.Random(7)
+    values = {"CODIGO_LOCALIDAD": [8, 9], "LOCALIDAD": "KF", "EDAD": [3, 40], "UNIDAD": ["MESES", "AÑOS"], "GENERO": "FM", "TIPO_INCIDENTE": "AB", "PRIORIDAD_FINAL": "ZY", "RECEPCION": "PQ"}
+    time, singles = "FECHA_INICIO_DESPLAZAMIENTO_MOVIL", ["GENERO", "TIPO_INCIDENTE", "PRIORIDAD_FINAL", "RECEPCION"]
+    rows = [
+        {"NUMERO_INCIDENTE": f"N{rng.randrange(60)}", "file_id": (f := rng.randrange(5)), "received_at": at(f // 2), time: rng.choice([None, at(n)])}
+        | {c: rng.choice([None, None, *v]) for c, v in values.items()} for n in range(250)
+    ] + [{"NUMERO_INCIDENTE": n, "file_id": 1, "EDAD": 4} for n in ("NAN", None)]
+    found = {r.NUMERO_INCIDENTE: r for r in deliveries.complete_records(incidents(spark, rows)).collect()}
+    last = {(r["NUMERO_INCIDENTE"], r["file_id"]): r for r in rows[:-2]}  # row numbers rise
+    assert {*found} == {n for n, _ in last}
+    for number, r in found.items():
+        own = [last[k] for k in sorted(last, key=lambda k: -k[1]) if k[0] == number]
+        expected = {c: next((x[c] for x in own if x[c] is not None), None) for c in [time, *singles]}
+        for lead, other in (("CODIGO_LOCALIDAD", "LOCALIDAD"), ("EDAD", "UNIDAD")):
+            led = next((x for x in own if x[lead] is not None), None) or next((x for x in own if x[other] is not None), own[0])
+            expected |= {lead: led[lead], other: led[other]}
+        assert {c: r[c] for c in expected} == expected
+        assert r.FECHA == (expected[time] and expected[time].date())
+        assert r.FILLED == sum(own[0][c] is None and v is not None for c, v in expected.items())
+
+
 def test_reporting_delay(spark):
     rows = incidents(spark, [
         {"NUMERO_INCIDENTE": str(n), "file_id": n, "received_at": got, "FECHA_INICIO_DESPLAZAMIENTO_MOVIL": DAY}

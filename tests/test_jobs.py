@@ -48,6 +48,15 @@ def rows(df, *keys):
     return [tuple(r) for r in df.orderBy(*(keys or df.columns)).collect()]
 
 
+def test_rows_of_unlisted_files_stay(spark, tables):
+    root = tables + "-unlisted"
+    spark.read.parquet(f"{tables}/call_rows.parquet").write.parquet(f"{root}/call_rows.parquet")
+    spark.read.parquet(f"{tables}/extract_files.parquet").where("file_id = 2").write.parquet(f"{root}/extract_files.parquet")
+    current = jobs.upsert_incident_detail(spark, root).select("NUMERO_INCIDENTE", "file_id")
+    assert rows(current) == [("A1", 2), ("A2", 1), ("A3", 1)]
+    assert sorted(map(tuple, jobs.incremental_dashboard_append(spark, root).collect()), key=str) == sorted(map(tuple, jobs.daily_counts(spark, root).collect()), key=str)
+
+
 def test_standard_table(spark, tables):
     found = jobs.standardize_call_rows(spark, tables)
     assert found.columns == ["file_id", "row_no", *rules.STANDARD_COLUMNS]

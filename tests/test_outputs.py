@@ -85,6 +85,28 @@ def test_locality_join(table, points, facts):
     assert Counter(map(tuple, rows)) == Counter((*p, r and r["row_no"], r and r["CODIGO_LOCALIDAD"]) for p, r in joined(facts, "left"))
 
 
+def test_locality_join_can_be_saved(spark, table, points):
+    found = geo.locality_join(points, table, point_code="CODIGO_PUNTO", codes=table.select("CODIGO_LOCALIDAD").distinct())
+    path = write_parquet(found, new_folder(spark, "test"))
+    assert spark.read.parquet(path).count() == geo.locality_join(points, table).count()
+
+
+def test_coordinates_for_every_incident(table, points, facts):
+    at = defaultdict(list)
+    for p in points.collect():
+        at[p[0]].append(p)
+
+    def mean(values):
+        known = [v for v in values if v is not None]
+        return sum(known) / len(known) if known else None
+
+    found = {r.row_no: r for r in geo.with_coordinates(table, points).collect()}
+    assert len(found) == len(facts) == table.count()
+    for r in facts:
+        own = at[str(r["CODIGO_LOCALIDAD"])] if r["CODIGO_LOCALIDAD"] is not None else []
+        assert (found[r["row_no"]].X, found[r["row_no"]].Y) == (pytest.approx(mean(p[1] for p in own)), pytest.approx(mean(p[2] for p in own)))
+
+
 def test_geojson(spark, tmp_path):
     feature = {"type": "Feature", "id": 7, "geometry": {"type": "Point", "coordinates": [-74.1, 4.6, 2550.0]}, "properties": {"Codigo_Localidad": 8, "LocCodigo": "08", "LocNombre": "Ñuñoa", "POINT_X": None}}
     bare = {"type": "Feature", "id": 8, "geometry": {"type": "Point", "coordinates": [-74.2, 4.5]}, "properties": {"Codigo_Localidad": 9, "POINT_X": -74.0, "POINT_Y": 4.4}}
