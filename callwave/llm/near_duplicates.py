@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,9 @@ from callwave.workspace import saved
 
 BUCKETS, MANTISSA = 128, 10
 BANDS, BAND_ROWS = 25, 5
-#: Shingles of a family that one task compares; larger families are dealt out in pairs of blocks.
+#: Shingles in a slice of a family. Every slice is compared with itself and the first one.
+SLICE = 50_000
+#: At most so many shingles from each side meet in a task when the rest of a family is compared with all of it.
 BLOCK = 2_000_000
 #: Two registers of different texts agree by chance: in the zeros once in three, then in every bit.
 _BY_CHANCE = 1 / 3 / 2**MANTISSA
@@ -111,6 +113,38 @@ def _families(sets: DataFrame) -> DataFrame:
     return found.select("node", F.col("root").alias("family")).union(found.select("root", "root").distinct())
 
 
+def _first_tasks(texts: DataFrame) -> DataFrame:
+    """Deal each family out in slices, the first slice going along with every other one."""
+    own, last = F.pmod(F.xxhash64("node"), "slices").cast("int"), F.col("slices") - 1
+    tasks = F.when(own == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(own))
+    return texts.select("node", "text", "family", F.lit(0).alias("i"), F.explode(tasks).alias("j"))
+
+
+def _last_tasks(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Deal out the pairs of large families that no slice has covered and that could still join groups.
+
+    These are all pairs with a text outside of the family's largest group. A group of very many copies
+    has come together by now, so that it meets the few other texts in parts as large as these are.
+    """
+    large = texts.where("slices > 2").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = large.groupBy("family", "root").agg(F.sum("n_shingles").alias("n"))
+    split = groups.groupBy("family").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n_main"), (F.sum("n") - F.max("n")).alias("n_rest")
+    ).where("n_rest > 0")
+    part = F.least(F.greatest("n_rest", F.lit(SLICE)), F.lit(BLOCK))
+    split = split.select("family", "main", F.ceil(F.col("n_rest") / BLOCK).cast("int").alias("rests"), F.ceil(F.col("n_main") / part).cast("int").alias("mains"))
+    own = {c: F.pmod(F.xxhash64("node"), c).cast("int") for c in ("rests", "mains")}
+
+    def task(i: Column, j: Column) -> Column:
+        return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+
+    with_rest = F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda r: task(r, -1 - own["mains"]))
+    with_main = F.transform(F.sequence(F.lit(1), F.col("mains")), lambda m: task(own["rests"], -m))
+    among_rest = F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda r: task(F.least(r, own["rests"]), F.greatest(r, own["rests"])))
+    tasks = F.when(F.col("root") == F.col("main"), with_rest).otherwise(F.concat(with_main, among_rest))
+    return large.join(split, "family").select("node", "text", "family", F.inline(tasks))
+
+
 def near_duplicates(
     docs: DataFrame, keep: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -120,8 +154,8 @@ def near_duplicates(
     ``component_id`` (the smallest id that links reach, its own included) and ``kept`` (whether that
     is its own id). A null or empty text has no shingles and is linked with nothing. Rows with a null
     id keep a null component, are kept and link nothing. Repeated rows get the same answer. Groups
-    of copies count once; a large family is compared in pairs of blocks, whose links cover all its
-    pairs. Further columns are ignored.
+    of copies count once. A large family is compared in parts that leave out no pair but those whose texts
+    are in one group already. Further columns are ignored.
     """
     row = F.struct(id_col, *[c for c in keep if c != id_col])
     rows = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -142,11 +176,9 @@ def near_duplicates(
     sets = sketched.where("n_shingles > 0 AND id IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("id", "key", "n_shingles", "bands")).alias("first")
     ).select("node", "first.*")
-    members = _families(sets).join(sets.drop("bands", "id"), "node")
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    dealt = members.join(sizes, "family").select("key", "node", "family", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    tasks = dealt.select("key", "node", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    members = saved(_families(sets).join(sets.drop("bands", "id"), "node"))
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / SLICE).cast("int").alias("slices"))
+    texts = saved(rows.select("key", "text").join(members.join(sizes, "family"), "key").drop("key"))
 
     def confirm(table: pa.Table) -> pa.Table:
         nodes, at = np.unique(table["node"].to_numpy(), return_index=True)
@@ -154,8 +186,11 @@ def near_duplicates(
         far = group != np.arange(len(group))
         return pa.table({"a": nodes[far], "b": nodes[group[far]]})
 
-    texts = rows.select("key", "text").join(tasks, "key")
-    links = components(texts.groupBy("family", "i", "j").applyInArrow(confirm, "a long, b long"))
+    def compared(tasks: DataFrame) -> DataFrame:
+        return tasks.groupBy("family", "i", "j").applyInArrow(confirm, "a long, b long")
+
+    found = components(compared(_first_tasks(texts)))
+    links = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(_last_tasks(texts, found))))
     rooted = sets.select("node", "id").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     answer = sketched.join(rooted.join(least, "root").select("node", "component_id"), "node", "left")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from callwave.llm import near_duplicates as near
 from callwave.llm.common_lines import drop_common_lines, perfect_hash, places
 from callwave.llm.decontamination import find_benchmark_text
 from callwave.llm.near_duplicates import near_duplicates
@@ -54,8 +55,10 @@ def test_perfect_hash_is_minimal_and_keeps_its_keys_apart():
     assert len(places(perfect_hash(hashes[:0]), hashes)) == len(hashes)
 
 
-@pytest.mark.parametrize("percent", [80, 95])
-def test_near_duplicates(docs, texts, percent):
+@pytest.mark.parametrize(("percent", "part", "block"), [(80, 50_000, 2_000_000), (95, 50_000, 2_000_000), (80, 60, 150), (80, 10, 10**6)])
+def test_near_duplicates(docs, texts, monkeypatch, percent, part, block):
+    monkeypatch.setattr(near, "SLICE", part)
+    monkeypatch.setattr(near, "BLOCK", block)
     own = [words((t or "").translate(LOWER)) for t in texts]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in own]
     group = list(range(len(texts)))
