@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callwave import rules
 from callwave.functions import sqltext as S
 from callwave.operators import aggregates as agg
-from callwave.operators import corrections, decoding, deliveries, events, geo, models, notes, quality, series
+from callwave.operators import corrections, decoding, deliveries, events, geo, models, notes, overtaking, places, quality, series
 from callwave.plans import publish, release
 from callwave.plans import standardize as std
 from callwave.sources.parquet import read_back, write_parquet, write_partitioned
@@ -464,6 +464,21 @@ def multi_call_events(spark: SparkSession, root: str) -> DataFrame:
     return events.multi_call_events(upsert_incident_detail(spark, root))
 
 
+def dispatch_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The calls that waited while later and less urgent calls got a vehicle."""
+    return overtaking.overtaken_calls(upsert_incident_detail(spark, root))
+
+
+def ambulance_base_sites(spark: SparkSession, root: str) -> DataFrame:
+    """The five localities where standby ambulances are nearest to the incidents, and whom each serves."""
+    return places.base_sites(locality_points(spark, root), upsert_incident_detail(spark, root))
+
+
+def outbreak_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The most unusual concentration of each incident type in neighbouring localities and days."""
+    return places.outbreaks(locality_points(spark, root), upsert_incident_detail(spark, root))
+
+
 def category_correction_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return corrections.correction_suggestions(saved(agg.category_value_counts(_counted(spark, root, *rules.RECODED_COLUMNS))))
 
