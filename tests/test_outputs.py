@@ -183,3 +183,27 @@ def test_streams_go_on_after_a_stop(spark):
     assert sorted(map(tuple, current.collect())) == [("A", 3, 1), ("B", 2, 0), ("C", 2, 1), ("D", 3, 2)]
     without = quality.rows_without_number(std.standardize_call_rows(files[0].union(files[2])))
     assert spark.read.parquet(side).count() == without.count() == 2
+
+
+def test_current_detail_stays_in_few_folders(spark):
+    """Made-up files of incident numbers, one of them empty, arrive one by one; later files replace earlier ones."""
+    files = [["A", "B"], ["B", "C"], [], ["A", None], ["D", "B", "B"], ["E"], ["C"], ["A", "F"], ["G"]]
+    watched, detail, side = (new_folder(spark, "test") for _ in range(3))
+    expected = {}
+    for file_id, numbers in enumerate(files):
+        rows = [{"file_id": file_id, "row_no": n, "numero_incidente": x} for n, x in enumerate(numbers)]
+        raw = spark.createDataFrame([tuple(r.get(f) for f in live.raw_row_schema().fieldNames()) for r in rows], live.raw_row_schema())
+        raw.coalesce(1).write.mode("append").parquet(watched)
+        query = live.upsert_detail(live.arriving_rows(spark, watched), detail, side, f"{detail}-progress")
+        query.processAllAvailable()
+        query.stop()
+        expected |= {x: (file_id, n) for n, x in enumerate(numbers) if x}
+        current = live.current_detail(spark, detail)
+        assert {r.NUMERO_INCIDENTE: (r.file_id, r.row_no) for r in current.collect()} == expected
+        assert current.count() == len(expected)
+    stored = {r["batch"]: r["count"] for r in spark.read.parquet(detail).groupBy("batch").count().collect()}
+    assert (stored[7], stored[8]) == (6, 1)  # the eighth batch took over all before it
+    # a reader needs no other folder
+    for batch in range(7):
+        spark.createDataFrame([], live.detail_schema()).write.mode("overwrite").parquet(f"{detail}/batch={batch}")
+    assert live.current_detail(spark, detail).count() == len(expected)
