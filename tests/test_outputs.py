@@ -10,13 +10,14 @@ from statistics import fmean
 
 import pytest
 
+from callwave import jobs
 from callwave.operators import geo, quality
 from callwave.plans import publish
 from callwave.plans import standardize as std
 from callwave.sources import geojson
 from callwave.sources.parquet import read_back, write_parquet
 from callwave.streaming import incidents as live
-from callwave.workspace import new_folder
+from callwave.workspace import case_sensitive, new_folder
 from incident_rows import incidents
 
 TIME = "FECHA_INICIO_DESPLAZAMIENTO_MOVIL"
@@ -91,6 +92,17 @@ def test_locality_join_can_be_saved(spark, table, points):
     assert spark.read.parquet(path).count() == geo.locality_join(points, table).count()
 
 
+def test_the_locality_join_job_can_be_saved(spark, tmp_path):
+    """Made-up rows: locality 8 has two incidents, locality 9 has none."""
+    spark.createDataFrame([(1, n, c) for n, c in enumerate(["8", "8.0", None])], "file_id long, row_no long, codigo_localidad string").write.parquet(str(tmp_path / "call_rows.parquet"))
+    point = "type string, geometry struct<coordinates: array<double>>, properties struct<Codigo_Localidad: long, POINT_X: double, POINT_Y: double>"
+    spark.createDataFrame([("Feature", ([1.0, 2.0],), (c, None, None)) for c in (8, 9)], point).write.parquet(str(tmp_path / "locality_features.parquet"))
+    path = write_parquet(jobs.locality_join(spark, str(tmp_path)), new_folder(spark, "test"))
+    found = case_sensitive(spark).read.parquet(path).select("Codigo_Localidad", "X", "Y", "row_no", "CODIGO_LOCALIDAD")
+    assert Counter(map(tuple, found.collect())) == Counter([("8", 1.0, 2.0, 0, 8), ("8", 1.0, 2.0, 1, 8), ("9", 1.0, 2.0, None, None)])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_coordinates_for_every_incident(table, points, facts):
     at = defaultdict(list)
     for p in points.collect():
