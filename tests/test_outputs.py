@@ -197,6 +197,19 @@ def test_streams_go_on_after_a_stop(spark):
     assert spark.read.parquet(side).count() == without.count() == 2
 
 
+def test_files_of_one_batch_count_in_the_order_of_their_receipt(spark):
+    """Made-up numbers: the file that was written first was received last, and both are taken at once."""
+    watched, first = new_folder(spark, "test"), new_folder(spark, "test")
+    for file_id, day, numbers in ((1, 2, "AB"), (2, 1, "BC")):
+        rows = [(file_id, n, x, dt.datetime(2022, 1, day)) for n, x in enumerate(numbers)]
+        spark.createDataFrame(rows, "file_id long, row_no long, numero_incidente string, received_at timestamp").coalesce(1).write.mode("append").parquet(watched)
+    query = live.first_delivery(live.arriving_rows(spark, watched, files_per_batch=10), first, f"{first}-progress")
+    query.processAllAvailable()
+    query.stop()
+    found = spark.read.parquet(first)
+    assert sorted(map(tuple, found.select("NUMERO_INCIDENTE", "file_id", "batch").collect())) == [("A", 1, 0), ("B", 2, 0), ("C", 2, 0)]
+
+
 def test_current_detail_stays_in_few_folders(spark):
     """Made-up files of incident numbers, one of them empty, arrive one by one; later files replace earlier ones."""
     files = [["A", "B"], ["B", "C"], [], ["A", None], ["D", "B", "B"], ["E"], ["C"], ["A", "F"], ["G"]]
