@@ -22,6 +22,7 @@ from callwave.sources.tables import read_table
 from callwave.workspace import saved
 
 _ROWS = 4096  # vectors in one block
+_TASK = 1 << 22  # entries that are worth a task of their own in each pass
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,13 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return out
 
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Many vectors packed into one cell each, in the smallest type that holds them."""
+def _blocks(vectors: DataFrame, size: int, count: int) -> DataFrame:
+    """Many vectors packed into one cell each, in the smallest type that holds them, and saved.
+
+    Every pass starts a task for each partition, so few vectors are kept in few partitions; a single one
+    also needs no shuffle to add up its sums.
+    """
+    tasks = -(-size * count // _TASK)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +77,7 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
                 kind = kind if kind.kind in "iu" else np.dtype(np.int64)
                 yield pa.RecordBatch.from_pydict({"kind": pa.array([kind.str]), "block": pa.array([x.astype(kind).tobytes()], pa.binary())})
 
-    return vectors.mapInArrow(pack, "kind string, block binary")
+    return saved(vectors.coalesce(tasks).mapInArrow(pack, "kind string, block binary")).coalesce(tasks)
 
 
 def _summed(blocks: DataFrame, size: int, measure, columns: int, kind: str = "double") -> np.ndarray:
@@ -104,10 +110,10 @@ def fit_whitening(
     keeps them from falling any further. Vectors that are shorter than the longest end in zeros.
     """
     distinct = saved(vectors.select("x").distinct())
-    size = distinct.agg(F.max(F.size("x"))).first()[0]
+    size, count = distinct.agg(F.max(F.size("x")), F.count("*")).first()
     if not size:
         return None
-    blocks = saved(_blocks(distinct, size))
+    blocks = _blocks(distinct, size, count)
     counted = _summed(blocks, size, lambda x: np.column_stack([x.sum(0, dtype=np.int64), np.full(size, len(x), np.int64)]), 2, "long")
     sums, n = counted[:, 0], int(counted[0, 1])
     mean, width, wanted = sums / n, min(size, components + extra), min(size, components)

@@ -9,6 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from callwave.llm import token_alignment, toxicity, whitening
 
 VECTORS = "vec_id long, vector array<float>, row string, x string, n long"
@@ -39,6 +41,12 @@ def test_whitening_gives_the_eigenvectors_of_the_distinct_vectors(spark):
     assert model.residual < 1e-11 and 0 <= rows[0]["identity_error"] < 1e-9
 
 
+def test_few_vectors_take_one_task_in_each_pass(spark):
+    vectors = spark.range(100).select(F.array("id", "id").alias("x")).repartition(20)
+    blocks = whitening._blocks(vectors, size=2, count=100)
+    assert blocks.rdd.getNumPartitions() == 1
+
+
 def test_whitening_of_few_or_flat_vectors(spark):
     assert whitened(spark, [None])[1] == []
     _, single = whitened(spark, [[1.0, 2.0]])
