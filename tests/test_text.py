@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from callwave import rules
 from callwave.functions.sqltext import blank_to_null, normalize, repair, strip
+from callwave.plans import standardize as std
 
 
 def repair_model(text: str) -> str:
@@ -58,3 +59,20 @@ def test_normalize(spark):
     out = apply(spark, values, normalize)
     assert out == ["STRASSE", "AÑÓ  B", "", None]
     assert apply(spark, out, normalize) == out
+
+
+def test_plain_cells_mean_the_same_without_the_cleaning_steps(spark):
+    """Cells that skip the cleaning get the value that every step together gives them."""
+    texts = [  # made up for the test, wrongly decoded and impossible values included
+        *rules.CATEGORY_RECODE, *rules.PRIORITY_LABELS, *rules.REPAIRS, *rules.NA_TOKENS, *rules.LOCALITY_CATALOGUE.values(),
+        "12", "012", "12.0", "12.", "12.5", "1e2", "-3", "9999999999999999999", "A?", "ß", "ö", "ã", "A\n", "\x01A", "A\x7f", " A",
+        "0000-01-01", "2020-02-30", "2020-2-9 24:00", "2020-2-9 3:4", "2020-2-9 3:4:60", "13/01/2020", "1/2/2020 3:4:5", "2020-01-01T01:02",
+    ]
+    texts += [t.lower() for t in texts]
+    width = len(rules.RAW_TEXT_COLUMNS)
+    cells = [[t if every or (i + j) % 2 else None for j in range(width)] for every in (True, False) for i, t in enumerate(texts)]
+    schema = "file_id long, row_no long, " + ", ".join(f"{c} string" for c in rules.RAW_TEXT_COLUMNS)
+    rows, keys = spark.createDataFrame([(1, i, *c) for i, c in enumerate(cells)], schema), ("file_id", "row_no")
+    every_step, quick = std.standardize(std.clean_split_rows(rows, keys), keys), std.standardize_split_rows(rows, keys)
+    assert quick.count() == len(cells)
+    assert quick.exceptAll(every_step).isEmpty()
