@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from callwave import jobs
 from callwave.operators import geo, quality
@@ -232,3 +233,24 @@ def test_current_detail_stays_in_few_folders(spark):
     for batch in range(7):
         spark.createDataFrame([], live.detail_schema()).write.mode("overwrite").parquet(f"{detail}/batch={batch}")
     assert live.current_detail(spark, detail).count() == len(expected)
+
+
+def test_every_file_of_one_batch_is_published_and_merged(spark):
+    """Made-up numbers: three files are taken at once, the last one after a stop, and each leaves its own counts and rows."""
+    watched, daily, detail, side = (new_folder(spark, "test") for _ in range(4))
+    day = {1: "2022-01-01", 2: "2022-01-02"}
+    files = {1: [("A", 1), ("B", 1), ("B", 2)], 2: [("B", 1), (None, 2)], 3: [("B", 1), ("A", 1)], 4: [("B", 2)]}
+    for taken in ((1, 2, 3), (4,)):
+        for file_id in taken:
+            rows = [(file_id, n, x, day[d], dt.datetime(2022, 2, file_id)) for n, (x, d) in enumerate(files[file_id])]
+            schema = f"file_id long, row_no long, numero_incidente string, {TIME.lower()} string, received_at timestamp"
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(watched)
+        for start in (lambda r: live.daily_counts(r, daily, f"{daily}-progress"), lambda r: live.upsert_detail(r, detail, side, f"{detail}-progress")):
+            query = start(live.arriving_rows(spark, watched, files_per_batch=10))
+            query.processAllAvailable()
+            query.stop()
+    history = spark.read.parquet(f"{daily}-history").select("file_id", F.dayofmonth("FECHA"), "TOTAL").distinct()
+    assert sorted(map(tuple, history.collect())) == [(1, 1, 2), (1, 2, 1), (2, 1, 3), (2, 2, 2), (3, 1, 5), (4, 2, 3)]
+    assert sorted(map(tuple, spark.read.parquet(daily).collect())) == [(dt.date(2022, 1, 1), 5), (dt.date(2022, 1, 2), 3)]
+    current = live.current_detail(spark, detail).select("NUMERO_INCIDENTE", "file_id", "row_no")
+    assert sorted(map(tuple, current.collect())) == [("A", 3, 1), ("B", 4, 0)]
