@@ -252,5 +252,7 @@ def test_every_file_of_one_batch_is_published_and_merged(spark):
     history = spark.read.parquet(f"{daily}-history").select("file_id", F.dayofmonth("FECHA"), "TOTAL").distinct()
     assert sorted(map(tuple, history.collect())) == [(1, 1, 2), (1, 2, 1), (2, 1, 3), (2, 2, 2), (3, 1, 5), (4, 2, 3)]
     assert sorted(map(tuple, spark.read.parquet(daily).collect())) == [(dt.date(2022, 1, 1), 5), (dt.date(2022, 1, 2), 3)]
+    replaced = spark.read.parquet(f"{detail}-replaced").select("NUMERO_INCIDENTE", "file_id", "row_no", "replaced_by")
+    assert sorted(map(tuple, replaced.collect())) == [("A", 1, 0, 3), ("B", 1, 2, 2), ("B", 2, 0, 3)]
     current = live.current_detail(spark, detail).select("NUMERO_INCIDENTE", "file_id", "row_no")
     assert sorted(map(tuple, current.collect())) == [("A", 3, 1), ("B", 4, 0)]
