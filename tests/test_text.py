@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from callwave import rules
-from callwave.functions.sqltext import blank_to_null, normalize, repair, strip
+from callwave.functions.sqltext import blank_to_null, is_plain, normalize, plain_text, repair, strip
 from callwave.plans import standardize as std
 
 
@@ -68,6 +68,7 @@ def test_plain_cells_mean_the_same_without_the_cleaning_steps(spark):
         "12", "012", "12.0", "12.", "12.5", "1e2", "-3", "9999999999999999999", "A?", "ß", "ö", "ã", "A\n", "\x01A", "A\x7f", " A",
         "0000-01-01", "2020-02-30", "2020-2-9 24:00", "2020-2-9 3:4", "2020-2-9 3:4:60", "13/01/2020", "1/2/2020 3:4:5", "2020-01-01T01:02",
     ]
+    texts += ["ConvulsiÃ³n", "A¤os", "A?OS", "ENGATIVÃ\x81", "AÃ‘OS\xa0", "\xa0A", "Ã¡¡", "¡Ã¡", "Ã±?", "ÃÁÁ", "ÁÃ", "Ã", "ÃÃ±", "Â¡Ã±", "Ã± ", "n?a", "•a", "â€¢"]
     texts += [t.lower() for t in texts]
     width = len(rules.RAW_TEXT_COLUMNS)
     cells = [[t if every or (i + j) % 2 else None for j in range(width)] for every in (True, False) for i, t in enumerate(texts)]
@@ -76,3 +77,11 @@ def test_plain_cells_mean_the_same_without_the_cleaning_steps(spark):
     every_step, quick = std.standardize(std.clean_split_rows(rows, keys), keys), std.standardize_split_rows(rows, keys)
     assert quick.count() == len(cells)
     assert quick.exceptAll(every_step).isEmpty()
+
+
+def test_mis_decoded_letters_need_no_slow_steps(spark):
+    """Made-up cells, wrongly decoded on purpose: the quick way reads the usual ones and leaves the others."""
+    cells = {"ConvulsiÃ³n": "CONVULSIÓN", "AÃ‘OS": "AÑOS", "A¤os": "ANOS", "A?os": "AIOS", "Â¡A": None, "ENGATIVÃ\x81": None}
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    read = rows.selectExpr("c", f"CASE WHEN {is_plain('c')} THEN {plain_text('c')} END AS text")
+    assert dict(map(tuple, read.collect())) == cells
