@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from callwave import jobs, rules
+from callwave.plans import publish
 from callwave.sources.extracts import ExtractFolder
 
 COLUMNS = ["file_id", "row_no", *rules.RAW_TEXT_COLUMNS]
@@ -142,3 +143,21 @@ def test_extract_reports(landing):
     assert {r.path: r.encoding for r in landing.encodings().collect()} == {"cruda/a.csv": "UTF-8", "cruda/b.CSV": "ISO-8859-1", "cruda/c.csv": "UTF-8"}
     assert [r.path for r in landing.skipped().collect()] == ["cruda/c.csv"]
     assert {r.path: r.data_records for r in landing.scan().collect()} == {"cruda/a.csv": 3, "cruda/b.CSV": 1, "cruda/c.csv": 1}
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def is_cleaned_after_the_join(df) -> bool:
+    above, _, below = plan(df).partition("Join ")
+    return "CASE WHEN" in above and bool(below) and "CASE WHEN" not in below
+
+
+def test_only_new_files_are_cleaned_when_a_dashboard_grows(spark, tables, scratch, monkeypatch):
+    written, write = [], publish.write_parquet
+    monkeypatch.setattr(publish, "write_parquet", lambda df, *args: written.append(df) or write(df, *args))
+    raw, files = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("call_rows", "extract_files"))
+    daily = publish.append_by_month(raw, files, f"{scratch}/detail", f"{scratch}/counts")
+    assert is_cleaned_after_the_join(written[0])
+    assert daily.groupBy().sum("TOTAL").first()[0] == 5
