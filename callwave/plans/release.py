@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from callwave.operators import quality
 from callwave.operators.aggregates import age_band, count_by, month_start
 from callwave.plans import publish
-from callwave.sources.parquet import read_back, replace_partitions, stored_or_empty, write_parquet
+from callwave.sources.parquet import as_parquet, read_back, replace_partitions, stored_or_empty, write_parquet
 from callwave.workspace import saved
 
 RELEASED = ["ANIO", "CODIGO_LOCALIDAD", "BANDA", "GENERO", "TIPO_INCIDENTE", "PRIORIDAD_FINAL"]
@@ -75,8 +75,8 @@ def refresh_months(received: DataFrame, path: str) -> DataFrame:
     stored = stored_months(spark, path, schema)
     order = F.struct("received_at", "file_id", "row_no")
     old = stored.select("NUMERO_INCIDENTE", F.struct("MES").alias("_from"), order.alias("_old"))
-    moved = saved(
-        arrived.withColumn("_new", order).join(old, "NUMERO_INCIDENTE", "left").where("_old IS NULL OR _new > _old").drop("_old", "_new")
+    moved = as_parquet(
+        arrived.withColumn("_new", order).join(old, "NUMERO_INCIDENTE", "left").where("_old IS NULL OR _new > _old").drop("_old", "_new"), "cambios"
     )
     stays = F.col("_from").eqNullSafe(F.struct("MES"))
     into = moved.select("MES", (~stays).cast("long").alias("ADDED"), F.lit(0).alias("REMOVED"), stays.cast("long").alias("REPLACED"))
@@ -90,5 +90,5 @@ def refresh_months(received: DataFrame, path: str) -> DataFrame:
     # a month that has lost its last incident keeps one row without a number, so that it is replaced too
     emptied = report.where("ROWS_AFTER = 0").select("MES")
     rows = kept.select(*schema.fieldNames()).union(moved.select(*schema.fieldNames())).unionByName(emptied, allowMissingColumns=True)
-    replace_partitions(saved(rows), path, ["MES"])
+    replace_partitions(as_parquet(rows, "meses"), path, ["MES"])
     return report

@@ -161,3 +161,11 @@ def test_only_new_files_are_cleaned_when_a_dashboard_grows(spark, tables, scratc
     daily = publish.append_by_month(raw, files, f"{scratch}/detail", f"{scratch}/counts")
     assert is_cleaned_after_the_join(written[0])
     assert daily.groupBy().sum("TOTAL").first()[0] == 5
+
+
+def test_only_rows_of_the_files_taken_are_cleaned(spark, tables):
+    received = jobs._received(spark, tables)
+    late = received.where("received_at >= '2021-05-01'")
+    assert is_cleaned_after_the_join(late)
+    assert received.columns == ["file_id", "row_no", *rules.STANDARD_COLUMNS, "received_at"]
+    assert (received.count(), late.count()) == (5, 2)
