@@ -169,3 +169,11 @@ def test_only_rows_of_the_files_taken_are_cleaned(spark, tables):
     assert is_cleaned_after_the_join(late)
     assert received.columns == ["file_id", "row_no", *rules.STANDARD_COLUMNS, "received_at"]
     assert (received.count(), late.count()) == (5, 2)
+
+
+def test_each_whole_publication_reads_the_rows_cleaned_once(spark, tables, monkeypatch):
+    given = []
+    monkeypatch.setattr(publish, "publish_at_once", lambda detail, _: given.append(detail) or iter(()))
+    monkeypatch.setattr(publish, "published_datasets", lambda *_: {"general": given[-1]})
+    assert [r["rows"] for r in jobs.publish_dashboard_at_once(spark, tables, since="2021-05-01").orderBy("STAGE").collect()] == [3, 5, 5]
+    assert len(given) == 3 and not any("CASE WHEN" in plan(df) for df in given)
