@@ -177,3 +177,10 @@ def test_each_whole_publication_reads_the_rows_cleaned_once(spark, tables, monke
     monkeypatch.setattr(publish, "published_datasets", lambda *_: {"general": given[-1]})
     assert [r["rows"] for r in jobs.publish_dashboard_at_once(spark, tables, since="2021-05-01").orderBy("STAGE").collect()] == [3, 5, 5]
     assert len(given) == 3 and not any("CASE WHEN" in plan(df) for df in given)
+
+
+def test_a_dashboard_published_twice_is_cleaned_once(spark, tables, monkeypatch):
+    given = []
+    monkeypatch.setattr(publish, "publish_dashboard", lambda detail, *_: given.append(detail) or {})
+    jobs.publish_dashboard(spark, tables)
+    assert len(given) == 2 and not any("CASE WHEN" in plan(df) for df in given)
