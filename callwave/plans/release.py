@@ -43,7 +43,7 @@ def publish_complete_files(
     locality code. All files are checked before anything is replaced. The others are written to
     ``failed`` with their counts. If none passes, the earlier publication stays and the result is empty.
     """
-    rows = saved(incidents)
+    rows = as_parquet(incidents, "comprobados")
     checked = rows.groupBy("file_id").agg(
         F.count("*").alias("ROWS"),
         F.count_if(F.col("FECHA_INICIO_DESPLAZAMIENTO_MOVIL").isNull()).alias("NULL_TIEMPO"),

@@ -184,3 +184,12 @@ def test_a_dashboard_published_twice_is_cleaned_once(spark, tables, monkeypatch)
     monkeypatch.setattr(publish, "publish_dashboard", lambda detail, *_: given.append(detail) or {})
     jobs.publish_dashboard(spark, tables)
     assert len(given) == 2 and not any("CASE WHEN" in plan(df) for df in given)
+
+
+def test_checked_rows_are_kept_as_parquet(spark, tables, monkeypatch):
+    given = []
+    monkeypatch.setattr(publish, "publish_dashboard", lambda detail, *_: given.append(detail) or {"diario": ("", detail)})
+    good = spark.createDataFrame([row(i, numero_incidente="A1", fecha_inicio_desplazamiento_movil="2021-03-01", codigo_localidad="8") for i in range(3)], SCHEMA)
+    monkeypatch.setattr(jobs, "read_table", lambda *_: good)
+    assert jobs.quality_gated_publish(spark, tables).count() == 3
+    assert "parquet" in plan(given[0])
